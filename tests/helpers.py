@@ -20,6 +20,7 @@ def make_session() -> SparkSession:
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.checkpoint.dir", ckpt)
          .config("spark.driver.memory", "4g")
          .getOrCreate())

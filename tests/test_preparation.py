@@ -9,7 +9,7 @@ from vigil.operators import sampling as S
 from vigil.plans import preparation as P
 
 CASES = [
-    (P.stratified_split, P.STRATIFIED_SPLIT_SQL.replace("rk.cls, ", "")),
+    (P.stratified_split, P.STRATIFIED_SPLIT_SQL),
     (P.stratified_folds, P.STRATIFIED_FOLDS_SQL),
     (P.split_by_keys, P.SPLIT_BY_KEYS_SQL),
     (P.prepare_features, P.PREPARE_FEATURES_SQL),

@@ -89,9 +89,11 @@ def top_k_features(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
 # Reference SQL (DuckDB) over the raw extracts.
 # ---------------------------------------------------------------------------
 
-STRATIFIED_SPLIT_SQL = S.SPLIT_SQL_TEMPLATE.format(reports=R.BUILD_REPORTS_SQL)
+_SPLIT_WITH_CLASS_SQL = S.SPLIT_SQL_TEMPLATE.format(reports=R.BUILD_REPORTS_SQL)
 
-STRATIFIED_FOLDS_SQL = S.FOLDS_SQL_TEMPLATE.format(split=STRATIFIED_SPLIT_SQL, k=5)
+STRATIFIED_SPLIT_SQL = f"SELECT report_id, split FROM ({_SPLIT_WITH_CLASS_SQL})"
+
+STRATIFIED_FOLDS_SQL = S.FOLDS_SQL_TEMPLATE.format(split=_SPLIT_WITH_CLASS_SQL, k=5)
 
 SPLIT_BY_KEYS_SQL = f"""
 WITH rep AS ({R.BUILD_REPORTS_SQL})
@@ -101,7 +103,7 @@ FROM rep
 """
 
 _CLIPPED_SQL = f"""
-WITH sp AS ({STRATIFIED_SPLIT_SQL}), rep AS ({R.BUILD_REPORTS_SQL}),
+WITH sp AS ({_SPLIT_WITH_CLASS_SQL}), rep AS ({R.BUILD_REPORTS_SQL}),
 c AS (
   SELECT rep.report_id, sp.split, coalesce(gender, 'Unknown') AS gender, coalesce(route, 'Unknown') AS route,
          sp.cls AS severity_encoded, num_concomitant_drugs, symptom_count, has_comorbidity, has_prior_reaction,
