@@ -438,3 +438,32 @@ def log_runs(spark: SparkSession, folder: str) -> DataFrame:
     runs = spark.read.parquet(path)
     latest = runs.agg(F.max("logged_at")).first()[0]
     return runs.filter(F.col("logged_at") == latest).drop("logged_at")
+
+
+def score_notes(spark: SparkSession, folder: str, threshold: float = M.REVIEW_THRESHOLD) -> DataFrame:
+    """Score every clinical note with the production model.
+
+    Notes become complete field records (service reply or rules, then
+    defaults), the production bundle prepares and scores them in one
+    projection, and probabilities are reported as percentages with one
+    decimal.  Blank notes are not scored.  Notes carry no label and no
+    duplicates, so they skip de-duplication and the label filter.
+    """
+    from vigil.operators.notes import notes_to_fields
+
+    model, _ = load_production(spark, ensure_production(spark, folder))
+    fields = notes_to_fields(read_table(spark, folder, "clinical_notes"),
+                             read_table(spark, folder, "llm_replies"))
+    rows = fields.select(
+        "note_id", F.col("age").cast("double").alias("age"), "gender", "weight_kg", "dosage_mg",
+        "route", "num_concomitant_drugs", "symptom_count", "has_comorbidity", "has_prior_reaction",
+        F.struct(*[F.col(c) for c in fields.columns if c not in ("note_id", "source")])
+        .alias("extracted_fields"))
+    scored = MD.score(model, rows, ["note_id", "extracted_fields"])
+    conf = F.greatest(*[F.col(c) for c in M.PROB_COLS])
+    return scored.select(
+        "note_id", M.label_name("prediction").alias("prediction"),
+        F.bround(conf * 100, 1).alias("confidence"),
+        *[F.bround(F.col(c) * 100, 1).alias(n) for c, n in
+          zip(M.PROB_COLS, ["prob_mild", "prob_moderate", "prob_severe"])],
+        (conf < F.lit(threshold)).alias("needs_review"), "extracted_fields")
