@@ -105,3 +105,36 @@ def test_standardizer_uses_population_std(spark):
     m = MD.FeatureStandardizer(inputCols=["a", "b"]).fit(df)
     assert m.getOrDefault("means") == [2.5, 5.0]
     assert m.getOrDefault("scales") == pytest.approx([1.118033988749895, 1.0])
+
+
+@pytest.fixture(scope="module")
+def ctx(spark, small_dir):
+    return MO.context(spark, small_dir)
+
+
+def test_search_scores_every_candidate_on_three_folds(spark, ctx):
+    grid = {"C": [0.1, 1.0], "max_iter": [100]}
+    scores = MO.search(ctx, "logistic_regression", grid, FE.FEATURES).collect()
+    by_cand = {}
+    for r in scores:
+        by_cand.setdefault(r["candidate"], []).append(r["fold"])
+        assert 0.0 <= r["test_score"] <= 1.0 and r["fit_time"] >= 0
+    assert {c: sorted(f) for c, f in by_cand.items()} == {0: [0, 1, 2], 1: [0, 1, 2]}
+    assert scores[0]["params"] in {MD.params_text(c) for c in MD.grid_candidates(grid)}
+
+
+def test_boosting_tuning_forces_min_child_weight(spark, ctx):
+    grid = {"n_estimators": [4], "max_depth": [2], "learning_rate": [0.1], "min_child_weight": [1, 10],
+            "gamma": [0], "subsample": [0.8]}
+    params, best, scores = MO.tune(ctx, "xgboost", FE.FEATURES, grid)
+    assert params["min_child_weight"] == 5
+    means = scores.groupBy("candidate").agg(F.avg("test_score").alias("m")).collect()
+    assert best == pytest.approx(max(r["m"] for r in means))
+
+
+def test_cross_validation_laws(spark, ctx):
+    rows = MO.cross_validate_models(ctx, FE.FEATURES, names=["logistic_regression"]).collect()
+    assert sorted(r["fold"] for r in rows) == [0, 1, 2, 3, 4]
+    scores = [r["f1_macro"] for r in rows]
+    assert all(0 <= s <= 1 for s in scores)
+    assert min(scores) <= rows[0]["cv_mean"] <= max(scores)
