@@ -102,8 +102,12 @@ def lowered(note: Column | str) -> Column:
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
-    """Group ``idx`` of the leftmost match, NULL when there is none."""
-    return F.when(text.rlike(_u(pattern)), F.regexp_extract(text, _u(pattern), idx))
+    """Group ``idx`` of the leftmost match, NULL when there is none.
+
+    Every group used here matches at least one character, so an empty
+    extract means no match and one regex pass is enough.
+    """
+    return F.nullif(F.regexp_extract(text, _u(pattern), idx), F.lit(""))
 
 
 def extract_age(text: Column) -> Column:
@@ -174,8 +178,12 @@ def extract_event_phrase(text: Column) -> Column:
 
 
 def rule_fields(note: Column | str) -> dict[str, Column]:
-    """The 13 rule-based fields of a note column, before defaults."""
-    t = lowered(note)
+    """The 13 rule-based fields of a note column, before defaults.
+
+    ``note`` should already be lower-cased when the fields are built over a
+    projected column (see ``extract_with_rules``), so the text is folded once.
+    """
+    t = F.col(note) if isinstance(note, str) else note
     return {
         "age": extract_age(t),
         "gender": extract_gender(t),

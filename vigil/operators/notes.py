@@ -36,8 +36,9 @@ def extract_with_rules(notes: DataFrame) -> DataFrame:
     Rows repeated under one note_id are identical, so the records are
     de-duplicated after extraction and only records cross the shuffle.
     """
-    fields = N.rule_fields("note")
-    records = usable_notes(notes).select("note_id", *[c.alias(k) for k, c in fields.items()])
+    fields = N.rule_fields("_text")
+    lowered = usable_notes(notes).select("note_id", N.lowered("note").alias("_text"))
+    records = lowered.select("note_id", *[c.alias(k) for k, c in fields.items()])
     return records.dropDuplicates(["note_id"])
 
 
@@ -61,11 +62,16 @@ def _number(v: Column, name: str) -> Column:
     return F.when(t.rlike(NUMERIC_VARIANT), as_num).when(t == "STRING", as_text)
 
 
-def parsed_fields(content: Column) -> tuple[Column, dict[str, Column]]:
-    """Usable flag and typed fields of a reply's content text."""
+def parse_content(content: Column) -> dict[str, Column]:
+    """Parsed variant and usable flag of a reply's content text (one parse per row)."""
     v = F.try_parse_json(content)
     is_object = F.schema_of_variant(v).startswith("OBJECT<")
     usable = F.coalesce(is_object & (F.size(F.json_object_keys(content)) > 0), F.lit(False))
+    return {"_v": v, "usable": usable}
+
+
+def parsed_fields(v: Column, usable: Column) -> dict[str, Column]:
+    """Typed fields of a parsed reply; NULL when the reply is not usable."""
     fields: dict[str, Column] = {}
     for name in N.FIELDS:
         if name in INT_FIELDS:
@@ -79,14 +85,19 @@ def parsed_fields(content: Column) -> tuple[Column, dict[str, Column]]:
             c = F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
                        F.try_variant_get(v, f"$.{name}", "array<string>"))
         fields[name] = F.when(usable, c).cast(N.FIELD_TYPES[name])
-    return usable, fields
+    return fields
 
 
 def parse_llm_reply(replies: DataFrame) -> DataFrame:
-    """One typed 13-field record per reply, with a usable flag."""
-    usable, fields = parsed_fields(reply_content(F.col("status"), F.col("body")))
-    return replies.select("note_id", usable.alias("usable"),
-                          *[c.alias(k) for k, c in fields.items()])
+    """One typed 13-field record per reply, with a usable flag.
+
+    The content is extracted and parsed once in its own projection; the
+    fields are then read from the parsed value.
+    """
+    content = replies.select("note_id", reply_content(F.col("status"), F.col("body")).alias("_c"))
+    parsed = content.select("note_id", *[c.alias(k) for k, c in parse_content(F.col("_c")).items()])
+    fields = parsed_fields(F.col("_v"), F.col("usable"))
+    return parsed.select("note_id", "usable", *[c.alias(k) for k, c in fields.items()])
 
 
 def extract_with_fallback(notes: DataFrame, replies: DataFrame) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import metrics as M
+from vigil.session import spread
 from vigil.sources.extracts import read_table
 
 BY = ["model_name"]
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
-    return M.from_model_scores(read_table(spark, folder, "model_scores"))
+    return M.from_model_scores(spread(read_table(spark, folder, "model_scores"), "score_id"))
 
 
 def predict_with_confidence(spark: SparkSession, folder: str) -> DataFrame:

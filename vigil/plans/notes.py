@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import notes as O
+from vigil.session import spread
 from vigil.sources.extracts import read_table
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "clinical_notes")
+    return spread(read_table(spark, folder, "clinical_notes"), "note_id")
 
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "llm_replies")
+    return spread(read_table(spark, folder, "llm_replies"), "note_id")
 
 
 def extract_with_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A subfolder of the checkpoint folder for tables a job writes for itself."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def spread(df, key: str, min_partitions: int | None = None):
+    """Hash-partition ``df`` on ``key`` when its scan gives too few partitions.
+
+    A large input read from many files is already split across tasks and is
+    returned unchanged.  A small input read from one file arrives as a single
+    partition; per-row work on it (regular expressions, JSON parsing) would
+    then run in one task.  Partitioning on the key that the next de-duplication,
+    aggregate or join uses means that step needs no second shuffle.
+    """
+    sc = df.sparkSession.sparkContext
+    want = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)
