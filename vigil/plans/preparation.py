@@ -13,6 +13,7 @@ from vigil.operators import features as FE
 from vigil.operators import reports as R
 from vigil.operators import sampling as S
 from vigil.plans.reports import reports_from_folder
+from vigil.session import materialize
 from vigil.sources.extracts import read_table
 
 SEED = 42
@@ -27,9 +28,14 @@ def labelled_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled reports with the seeded 80/20 stratified ``split`` column."""
-    return S.stratified_split(labelled_reports(spark, folder), "report_id", FE.TARGET,
-                              TEST_FRACTION, SEED)
+    """Labelled reports with the seeded 80/20 stratified ``split`` column.
+
+    The reports and the split are each stored once, since the split reads the
+    reports twice (class counts, ranks) and the feature fit reads the split
+    twice (statistics, transform).
+    """
+    reports = materialize(labelled_reports(spark, folder))
+    return materialize(S.stratified_split(reports, "report_id", FE.TARGET, TEST_FRACTION, SEED))
 
 
 def prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, FE.ReportFeaturizerModel]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vigil.functions import cleaning as C
 from vigil.operators import reports as R
-from vigil.session import spread
 from vigil.sources import extracts as X
 
 log = logging.getLogger(__name__)
@@ -29,7 +28,7 @@ def load_extracts(spark: SparkSession, folder: str, check: bool = True) -> dict[
         df = X.read_extract(spark, folder, name)
         if check:
             X.require_rows(df, f"{name} extract")
-        out[name] = spread(df, "primaryid")
+        out[name] = df
     return out
 
 

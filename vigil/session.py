@@ -72,3 +72,15 @@ def spread(df, key: str, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want, key)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    Used where a job reads the same intermediate table several times (class
+    counts, ranks, fitted statistics): later passes read the stored copy, and
+    a lost executor costs a re-read instead of a recomputation from the raw
+    extracts.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
