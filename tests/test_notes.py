@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from tests import notes_reference as ref
+from tests.helpers import assert_same_rows, duck
 from vigil.functions import notes as N
 from vigil.operators import notes as O
 from vigil.plans import notes as P
@@ -99,3 +100,16 @@ def test_llm_extract_with_stub_service(spark):
     assert [(r["note_id"], r["status"]) for r in out] == [(1, 200)]
     parsed = O.parse_llm_reply(spark.createDataFrame(out)).first()
     assert parsed["usable"] is False
+
+
+SQL_CASES = ["extract_with_rules", "extract_age", "extract_gender", "extract_dosage", "extract_onset_days",
+             "extract_route", "extract_severity_indicators", "count_concomitant_drugs",
+             "extract_history_flags", "count_symptoms", "extract_event_phrase", "parse_llm_reply",
+             "extract_with_fallback", "notes_to_fields"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, which):
+    folder = f"{data_root}/{which}"
+    assert_same_rows(getattr(P, name)(spark, folder), duck(folder), getattr(O, name.upper() + "_SQL"))

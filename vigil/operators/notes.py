@@ -189,3 +189,132 @@ def save_replies(replies: DataFrame, path: str) -> DataFrame:
     """Write replies once and return the stored table."""
     replies.write.mode("overwrite").parquet(path)
     return replies.sparkSession.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the note queries.  RE2 classes are ASCII, so the
+# Unicode digit and white-space sets are spelled out.
+# ---------------------------------------------------------------------------
+
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+_DIGIT = r"[0-9\p{Nd}]"
+_DIGITS_FROM = N.UNICODE_DIGITS.replace("'", "''")
+
+
+def _sql_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def _sql_any(words: list[str]) -> str:
+    return "(" + " OR ".join(f"contains(t, '{w}')" for w in words) + ")"
+
+
+def _sql_num(pattern: str, group: int = 1) -> str:
+    return (f"translate(nullif(regexp_extract(t, '{pattern}', {group}), ''), "
+            f"'{_DIGITS_FROM}', '{N.ASCII_DIGIT_VALUES}')")
+
+
+def _onset_sql() -> str:
+    pattern = "(" + _DIGIT + r"+(?:\." + _DIGIT + "+)?)" + _WS + "*(day|hour|week)"
+    x = f"TRY_CAST({_sql_num(pattern)} AS DOUBLE)"
+    unit = f"regexp_extract(t, '{pattern}', 2)"
+    return f"(CASE {unit} WHEN 'day' THEN {x} WHEN 'hour' THEN {x} / 24 WHEN 'week' THEN {x} * 7 END)"
+
+
+_NOTES_SQL = rf"""
+WITH n AS (
+  SELECT DISTINCT note_id, lower(note) AS t FROM clinical_notes
+  WHERE note IS NOT NULL AND regexp_replace(note, '^{_WS}+|{_WS}+$', '', 'g') <> ''),
+f AS (
+  SELECT note_id,
+    TRY_CAST({_sql_num("(" + _DIGIT + "{1,3})" + _WS + "*(?:year|yr)(?:" + _WS + "|-)*old")} AS INTEGER) AS age,
+    CASE WHEN {_sql_any(N.FEMALE_CUES)} THEN 'Female'
+         WHEN {_sql_any(N.MALE_CUES)} THEN 'Male' ELSE 'Unknown' END AS gender,
+    CAST(NULL AS DOUBLE) AS weight_kg, CAST(NULL AS VARCHAR) AS drug_name,
+    TRY_CAST({_sql_num("(" + _DIGIT + "+(?:\\." + _DIGIT + "+)?)" + _WS + "*mg")} AS DOUBLE) AS dosage_mg,
+    CASE WHEN {_sql_any(N.ROUTE_CUES[0][1])} THEN 'Oral' WHEN {_sql_any(N.ROUTE_CUES[1][1])} THEN 'Intravenous'
+         WHEN {_sql_any(N.ROUTE_CUES[2][1])} THEN 'Subcutaneous' WHEN {_sql_any(N.ROUTE_CUES[3][1])} THEN 'Topical'
+         ELSE 'Unknown' END AS route,
+    coalesce(left(regexp_replace(coalesce({", ".join(
+        f"nullif(regexp_extract(t, '{trig}{_WS}+([^.]+)', 1), '')" for trig in N.EVENT_TRIGGERS)}),
+        '^{_WS}+|{_WS}+$', '', 'g'), {N.EVENT_MAX_CHARS}), 'Unknown') AS adverse_event,
+    {_onset_sql()} AS time_to_onset_days,
+    CAST(greatest(len(regexp_extract_all(t, '\b(?:taking|on|prescribed|administered)\b[^\n]*?\b\w+(?:mg|mcg)\b'))
+                  - 1, 0) AS INTEGER) AS num_concomitant_drugs,
+    CAST(greatest(len(list_filter({_sql_list(N.SYMPTOM_WORDS)}, lambda w: contains(t, w))), 1) AS INTEGER)
+      AS symptom_count,
+    CAST({_sql_any(N.COMORBIDITY_CUES)} AS INTEGER) AS has_comorbidity,
+    CAST({_sql_any(N.PRIOR_REACTION_CUES)} AS INTEGER) AS has_prior_reaction,
+    list_filter({_sql_list(N.SEVERITY_WORDS)}, lambda w: contains(t, w)) AS severity_indicators
+  FROM n)"""
+
+EXTRACT_WITH_RULES_SQL = _NOTES_SQL + "\nSELECT * FROM f"
+EXTRACT_AGE_SQL = _NOTES_SQL + "\nSELECT note_id, age FROM f"
+EXTRACT_GENDER_SQL = _NOTES_SQL + "\nSELECT note_id, gender FROM f"
+EXTRACT_DOSAGE_SQL = _NOTES_SQL + "\nSELECT note_id, dosage_mg FROM f"
+EXTRACT_ONSET_DAYS_SQL = _NOTES_SQL + "\nSELECT note_id, time_to_onset_days FROM f"
+EXTRACT_ROUTE_SQL = _NOTES_SQL + "\nSELECT note_id, route FROM f"
+EXTRACT_SEVERITY_INDICATORS_SQL = _NOTES_SQL + "\nSELECT note_id, severity_indicators FROM f"
+COUNT_CONCOMITANT_DRUGS_SQL = _NOTES_SQL + "\nSELECT note_id, num_concomitant_drugs FROM f"
+EXTRACT_HISTORY_FLAGS_SQL = _NOTES_SQL + "\nSELECT note_id, has_comorbidity, has_prior_reaction FROM f"
+COUNT_SYMPTOMS_SQL = _NOTES_SQL + "\nSELECT note_id, symptom_count FROM f"
+EXTRACT_EVENT_PHRASE_SQL = _NOTES_SQL + "\nSELECT note_id, adverse_event FROM f"
+
+_JSON_NUM_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def _reply_field_sql(name: str) -> str:
+    path = f"'$.{name}'"
+    t = f"json_type(j, {path})"
+    if name in INT_FIELDS or name in DOUBLE_FIELDS:
+        text = f"json_extract_string(j, {path})"
+        s = f"regexp_replace({text}, '^{_WS}+|{_WS}+$', '', 'g')"
+        as_text = (f"CASE WHEN regexp_full_match({s}, '{C.NUMBER_PATTERN[1:-1]}') "
+                   f"AND isfinite(TRY_CAST({s} AS DOUBLE)) THEN TRY_CAST({s} AS DOUBLE) END")
+        x = (f"(CASE WHEN {t} IN {_JSON_NUM_TYPES} THEN TRY_CAST(json_extract(j, {path}) AS DOUBLE) "
+             f"WHEN {t} = 'VARCHAR' THEN {as_text} END)")
+        return f"TRY_CAST(trunc({x}) AS INTEGER)" if name in INT_FIELDS else x
+    if name in STRING_FIELDS:
+        return f"(CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, {path}) END)"
+    types = f"json_type(j, '$.{name}[*]')"
+    return (f"(CASE WHEN {t} = 'ARRAY' AND len(list_filter({types}, lambda x: x NOT IN ('VARCHAR', 'NULL'))) = 0 "
+            f"THEN json_extract_string(j, '$.{name}[*]') END)")
+
+
+_REPLIES_SQL = rf"""
+WITH r0 AS (
+  SELECT note_id, CASE WHEN status = 200 AND json_valid(body)
+                       THEN json_extract_string(body, '$.choices[0].message.content') END AS raw
+  FROM llm_replies),
+r1 AS (SELECT note_id, regexp_replace(regexp_replace(raw, '^{_WS}+|{_WS}+$', '', 'g'), '```(?:json)?', '', 'g') AS s
+       FROM r0),
+r2 AS (SELECT note_id, regexp_replace(regexp_replace(regexp_replace(s, '^{_WS}+|{_WS}+$', '', 'g'), '`+$', ''),
+                                     '^{_WS}+|{_WS}+$', '', 'g') AS s FROM r1),
+r3 AS (SELECT note_id, CASE WHEN json_valid(s) THEN CAST(s AS JSON) END AS j FROM r2),
+r4 AS (SELECT note_id, j, coalesce(json_type(j) = 'OBJECT' AND len(json_keys(j)) > 0, false) AS usable FROM r3),
+p AS (
+  SELECT note_id, usable,
+    {", ".join(f"CASE WHEN usable THEN {_reply_field_sql(k)} END AS {k}" for k in N.FIELDS)}
+  FROM r4)"""
+
+PARSE_LLM_REPLY_SQL = _REPLIES_SQL + "\nSELECT * FROM p"
+
+EXTRACT_WITH_FALLBACK_SQL = (_NOTES_SQL + ",\n" + _REPLIES_SQL.strip()[len("WITH "):] + f"""
+SELECT f.note_id, CASE WHEN p.note_id IS NOT NULL THEN 'llm' ELSE 'rules' END AS source,
+  {", ".join(f"CASE WHEN p.note_id IS NOT NULL THEN p.{k} ELSE f.{k} END AS {k}" for k in N.FIELDS)}
+FROM f LEFT JOIN (SELECT * FROM p WHERE usable) p ON f.note_id = p.note_id""")
+
+
+def _default_sql(k: str) -> str:
+    d = N.FIELD_DEFAULTS[k]
+    if isinstance(d, list):
+        return "CAST([] AS VARCHAR[])"
+    if isinstance(d, str):
+        return f"'{d}'"
+    return repr(d)
+
+
+NOTES_TO_FIELDS_SQL = f"""
+WITH x AS ({EXTRACT_WITH_FALLBACK_SQL})
+SELECT note_id, source, {", ".join(f"coalesce({k}, {_default_sql(k)}) AS {k}" for k in N.FIELDS)} FROM x
+"""
