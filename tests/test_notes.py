@@ -5,7 +5,7 @@ import math
 import pandas as pd
 import pytest
 
-from tests import notes_reference as ref
+from tests import notes_statement as ref
 from tests.helpers import assert_same_rows, duck
 from vigil.functions import notes as N
 from vigil.operators import notes as O

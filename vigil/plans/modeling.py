@@ -132,8 +132,14 @@ def recorded_best_params(spark: SparkSession, folder: str) -> dict[str, dict]:
     return best
 
 
-def search(ctx: Context, name: str, grid: dict, features: list[str], parallelism: int = 4) -> DataFrame:
-    """Three-fold search of one model's grid; one row per candidate and fold."""
+def search(ctx: Context, name: str, grid: dict, features: list[str],
+           parallelism: int | None = None) -> DataFrame:
+    """Three-fold search of one model's grid; one row per candidate and fold.
+
+    Fits are submitted from up to ``parallelism`` driver threads (default: the
+    cluster's default parallelism), so many small fits share the executors.
+    """
+    parallelism = parallelism or max(4, ctx.prepared.sparkSession.sparkContext.defaultParallelism)
     folded = S.stratified_folds(ctx.train, TUNE_FOLDS, "report_id", MD.LABEL, PR.SEED)
     folded = folded.persist()
     try:
