@@ -184,7 +184,7 @@ def cross_validate_models(ctx: Context, features: list[str], params: dict[str, d
     folded = S.stratified_folds(ctx.train, CV_FOLDS, "report_id", MD.LABEL, PR.SEED).persist()
     try:
         cands = [(n, (params or {}).get(n, {})) for n in names]
-        rows = MD.fold_scores(cands, folded, CV_FOLDS, features, balanced=True, parallelism=5)
+        rows = MD.fold_scores(cands, folded, CV_FOLDS, features, balanced=True, parallelism=3)
     finally:
         folded.unpersist()
     spark = ctx.prepared.sparkSession
