@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import metrics as M
+from vigil.session import materialize
 from vigil.sources.extracts import read_table
 
 BY = ["model_name"]
@@ -95,12 +95,12 @@ def evaluate_scored(scored: DataFrame, model_name: str | None = None,
     """Full evaluation of one model's scored rows.
 
     The model defaults to the best by rounded macro F1.  The rows are
-    persisted once so every table reads the same scored set; with ``out_dir``
-    all tables are written.
+    stored once in the checkpoint folder so every table reads the same scored
+    set; with ``out_dir`` all tables are written.
     """
     if model_name is None:
         model_name = M.pick_best(M.summary_metrics(scored, BY)).first()["model_name"]
-    rows = scored.filter(F.col("model_name") == model_name).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(scored.filter(F.col("model_name") == model_name))
     tables = evaluation_tables(rows)
     if out_dir:
         write_tables(tables, out_dir)
