@@ -183,8 +183,13 @@ def cross_validate_models(ctx: Context, features: list[str], params: dict[str, d
     """Five-fold macro F1 per model and fold, with mean and population std."""
     folded = S.stratified_folds(ctx.train, CV_FOLDS, "report_id", MD.LABEL, PR.SEED).persist()
     try:
-        cands = [(n, (params or {}).get(n, {})) for n in names]
-        rows = MD.fold_scores(cands, folded, CV_FOLDS, features, balanced=True, parallelism=3)
+        # Boosting fits already run three class models at once and contend badly
+        # with each other, so their folds run one after another; the others overlap.
+        rows = []
+        for group, par in (([n for n in names if n != "xgboost"], 3), ([n for n in names if n == "xgboost"], 1)):
+            if group:
+                cands = [(n, (params or {}).get(n, {})) for n in group]
+                rows += MD.fold_scores(cands, folded, CV_FOLDS, features, balanced=True, parallelism=par)
     finally:
         folded.unpersist()
     spark = ctx.prepared.sparkSession
