@@ -27,41 +27,54 @@ from vigil.llm.words import mix, shingle_sets, words_of
 from vigil.session import materialize
 
 
+#: Document ids that are sent to every task (some 20 MB) rather than met by moving the texts.
+SENT_IDS = 500_000
+
+
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 128-bit digest of each set, as four whole numbers."""
+    parts = []
+    for salt in (1, 2):
+        sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64))
+        sums = sums[bounds[1:]] - sums[bounds[:-1]]
+        parts += [sums >> np.uint64(32), sums & np.uint64(0xFFFFFFFF)]
+    return np.stack(parts, axis=1).astype(np.int64)
+
+
 def _set_sizes(docs: DataFrame, shingle: int) -> DataFrame:
-    """Size of every document's set, and how many of its shingles occur elsewhere at all."""
+    """Size and digest of every document's set, and how many of its shingles occur elsewhere at all."""
 
     def keys(batch):
         for words in words_of(batch["doc_id"].to_numpy(), batch["text"], lower=True):
             hashes, bounds = shingle_sets(words, shingle)
             sizes = np.diff(bounds)
-            texts = np.repeat(np.arange(len(sizes)), sizes)
-            # Every hit has place 0; the size of the set comes along as one more place.
-            yield Keys(words.ids, hashes, texts, np.zeros(len(hashes), np.int64),
-                       settled=(np.arange(len(sizes)), sizes))
+            texts = np.arange(len(sizes))
+            # Every hit has place 0.  One row of each document ends in its size plus one and its digest.
+            about = np.column_stack([sizes + 1, _digests(hashes, bounds)])
+            yield Keys(words.ids, hashes, np.repeat(texts, sizes), np.zeros(len(hashes), np.int64),
+                       settled=(np.repeat(texts, 5), about.ravel()))
 
-    largest = F.array_max("places")
-    return repeats(docs, keys, ANY, slice_count(docs)).groupBy("doc_id").agg(
-        F.max(largest).alias("n"), (F.sum(F.size("places")) - F.count_if(largest > 0)).alias("shared"))
+    size = F.coalesce(F.try_element_at("places", F.lit(-5)), F.lit(0))
+    return repeats(docs, keys, ANY, slice_count(docs)).select(
+        "doc_id", size.alias("size"), F.size("places").alias("hits"),
+        F.when(size > 0, F.slice("places", -4, 4)).alias("digest")).groupBy("doc_id").agg(
+        (F.max("size") - 1).alias("n"), (F.sum("hits") - 5 * F.count_if(F.col("size") > 0)).alias("shared"),
+        F.max("digest").alias("digest"))
 
 
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Sorted shingle hashes of each document, with a 128-bit digest of the set."""
+    """Sorted shingle hashes of each document."""
 
     def build(batches):
         for batch in batches:
             for words in words_of(batch["doc_id"].to_numpy(), batch["text"], lower=True):
                 hashes, bounds = shingle_sets(words, shingle)
-                digests = []
-                for salt in (1, 2):
-                    sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64))
-                    digests.append(pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)))
-                order = hashes.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.ids, pa.int64()), pa.array(np.diff(bounds), pa.int64()), *digests,
-                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(order))],
-                    names=["doc_id", "n", "digest_a", "digest_b", "shingles"])
+                    [pa.array(words.ids, pa.int64()), pa.array(np.diff(bounds), pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
+                    names=["doc_id", "n", "shingles"])
 
-    return docs.mapInArrow(build, "doc_id long, n long, digest_a long, digest_b long, shingles array<long>")
+    return docs.mapInArrow(build, "doc_id long, n long, shingles array<long>")
 
 
 def _probe(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -118,12 +131,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     sizes = materialize(_set_sizes(docs, shingle))
     possible = sizes.filter((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n")))
-    sets = materialize(_sets(docs.join(possible, "doc_id", "left_semi"), shingle))
-    same = ["digest_a", "digest_b", "n"]
-    classes = sets.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    members = materialize(sets.select("doc_id", *same).join(classes, same).select("doc_id", "first"))
-    firsts = materialize(sets.join(members.filter("doc_id = first"), "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]).select("doc_id", "n", "shingles"))
+    classes = possible.groupBy("digest", "n").agg(F.min("doc_id").alias("first"))
+    members = materialize(possible.join(classes, ["digest", "n"]).select("doc_id", "first"))
+    wanted = members.filter("doc_id = first").select("doc_id")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    firsts = materialize(_sets(docs.join(wanted, "doc_id", "left_semi"), shingle).dropDuplicates(["doc_id"]))
 
     lists = materialize(_short_lists(firsts, percent))
     hubs = lists.groupBy("shingle").agg(F.min(F.struct("own", "doc_id", "n")).alias("hub"))
@@ -147,7 +160,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
                    firsts, percent)
     groups = components(links.unionByName(more))
 
-    placed = members.distinct().join(groups, members["first"] == groups["node"], "left").select(
+    placed = members.join(groups, members["first"] == groups["node"], "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id"))
     return sizes.join(placed, "doc_id", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
