@@ -66,7 +66,9 @@ def settle(keys, docs, places, weak, rule) -> tuple[np.ndarray, np.ndarray]:
     rank = docs
     if rule == EARLIER_PLACE:
         rank = np.empty(len(keys), np.int64)
-        rank[np.lexsort((places, docs))] = np.arange(len(keys))
+        by_place = np.lexsort((places, docs))
+        moved = (np.diff(docs[by_place]) != 0) | (np.diff(places[by_place]) != 0)
+        rank[by_place] = np.append(0, np.cumsum(moved))
     rank, last = rank[order], np.iinfo(np.int64).max
     strong = rank if weak is None else np.where(weak[order], last, rank)
     first_strong = np.repeat(np.minimum.reduceat(strong, starts), sizes)
