@@ -42,3 +42,16 @@ def test_missing_files_fail(spark, tmp_dir):
         read_delimited_quarters(spark, tmp_dir, "OUTC")
     with pytest.raises(FileNotFoundError):
         read_delimited_quarters(spark, os.path.join(tmp_dir, "absent"), "DEMO")
+
+
+def test_quotes_enclose_separators(spark, tmp_dir):
+    # Made-up file with a quoted name, a quoted separator and doubled quotes.
+    _write(tmp_dir, "REAC24Q1.txt", ["primaryid$caseid$pt$drug_rec_act", '1$1$"Rash"$x', '2$1$"A$B ""c"""$y'])
+    rows = read_delimited_quarters(spark, f"file://{tmp_dir}", "REAC").orderBy("line_no").collect()
+    assert [(r["pt"], r["drug_rec_act"]) for r in rows] == [("Rash", "x"), ('A$B "c"', "y")]
+
+
+def test_a_needed_column_must_be_there(spark, tmp_dir):
+    _write(tmp_dir, "OUTC24Q1.txt", ["primaryid$caseid", "1$1"])
+    with pytest.raises(ValueError, match="outc_cod"):
+        read_delimited_quarters(spark, tmp_dir, "OUTC")

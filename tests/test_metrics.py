@@ -61,7 +61,7 @@ def test_tied_scores_form_one_point_and_half_credit(spark):
         F.col("threshold").desc_nulls_first()).collect()
     assert [(p["fpr"], p["tpr"]) for p in pts] == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0)]
     auc = M.roc_auc(s, ["model_name"]).first()["auc_mild"]
-    assert auc == pytest.approx((1 * 2 + 0.5 * 1 + 1 * 2) / 4 / 1, rel=1e-9) or auc == pytest.approx(0.875)
+    assert auc == pytest.approx(0.875)
 
 
 def test_lower_class_wins_a_tie(spark):

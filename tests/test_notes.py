@@ -1,58 +1,39 @@
-"""Note extraction checked note by note against a plain-Python statement of the rules."""
+"""Note extraction on hand-worked notes and replies, and against its reference SQL."""
 
-import math
+import json
 
-import pandas as pd
 import pytest
 
-from tests import notes_statement as ref
 from tests.helpers import assert_same_rows, duck
 from vigil.functions import notes as N
 from vigil.operators import notes as O
 from vigil.plans import notes as P
 
 
-def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
-    if hasattr(a, "tolist"):
-        a = a.tolist()
-    if hasattr(b, "tolist"):
-        b = b.tolist()
-    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
-        return a is not None and b is not None and list(a) == list(b)
-    return a == b
+def _parsed(spark, *contents):
+    """Usable flags and records of replies with these made-up contents."""
+    rows = [(i, 200, json.dumps({"choices": [{"message": {"content": c}}]})) for i, c in enumerate(contents)]
+    return O.parse_llm_reply(spark.createDataFrame(rows, "note_id long, status long, body string")).orderBy("note_id").collect()
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_rules_match_python_statement(spark, data_root, which):
-    folder = f"{data_root}/{which}"
-    notes = pd.read_parquet(f"{folder}/clinical_notes.parquet")
-    notes = notes[notes["note"].notna() & (notes["note"].str.strip() != "")]
-    want = {int(r.note_id): ref.rules(r.note) for r in notes.itertuples()}
-    got = {r["note_id"]: r.asDict() for r in P.extract_with_rules(spark, folder).collect()}
-    assert set(got) == set(want)
-    bad = [(k, f, got[k][f], want[k][f]) for k in want for f in N.FIELDS
-           if not _same(got[k][f], want[k][f]) and not (got[k][f] is None and want[k][f] is None)]
-    assert not bad, f"{len(bad)} differences, first: {bad[:5]}"
+def test_only_whole_json_objects_are_usable(spark):
+    got = _parsed(spark, '{"age": 5}', '```json\n{"age": "7"}\n```', '{"age": 5} Hope this helps!', '{"age": 5}}',
+                  "{'age': 5}", '{}', '[{"age": 5}]', '{"age": 5}, {"age": 6}', '{"age": ', {"age": 5}, None)
+    assert [r["usable"] for r in got] == [True, True] + [False] * 9
+    assert [r["age"] for r in got] == [5, 7] + [None] * 9
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_reply_parsing_matches_python_statement(spark, data_root, which):
-    folder = f"{data_root}/{which}"
-    replies = pd.read_parquet(f"{folder}/llm_replies.parquet")
-    want = {int(r.note_id): ref.parse_reply(r.status, r.body) for r in replies.itertuples()}
-    got = {r["note_id"]: r.asDict() for r in P.parse_llm_reply(spark, folder).collect()}
-    assert set(got) == set(want)
-    bad = []
-    for k, (usable, fields) in want.items():
-        if got[k]["usable"] != usable:
-            bad.append((k, "usable", got[k]["usable"], usable))
-        for f in N.FIELDS:
-            g, w = got[k][f], fields[f]
-            if not (g is None and w is None) and not _same(g, w):
-                bad.append((k, f, g, w))
-    assert not bad, f"{len(bad)} differences, first: {bad[:5]}"
+def test_word_lists_hold_words_only(spark):
+    got = _parsed(spark, '{"severity_indicators": ["icu", "severe"]}', '{"severity_indicators": ["a", null]}',
+                  '{"severity_indicators": [null]}', '{"severity_indicators": []}', '{"severity_indicators": "icu"}')
+    assert [r["severity_indicators"] for r in got] == [["icu", "severe"], None, None, [], None]
+
+
+def test_failed_calls_and_broken_bodies_are_not_usable(spark):
+    good = '{"choices": [{"message": {"content": "{\\"age\\": 5}"}}]}'
+    rows = [(0, 200, good), (1, 500, good), (2, 200, good + " extra"), (3, 200, None), (4, 200, good.replace('"', "'"))]
+    got = O.parse_llm_reply(spark.createDataFrame(rows, "note_id long, status long, body string")).collect()
+    assert {r["note_id"] for r in got if r["usable"]} == {0}
 
 
 def test_fallback_and_defaults(spark, sf_dir):

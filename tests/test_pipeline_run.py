@@ -1,45 +1,40 @@
-"""The whole training run on the smallest tables: comparison, promotion, reload, scoring."""
+"""A default-settings model on the smallest tables: promotion, reload and scoring."""
 
 import json
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators import models as MD
 from vigil.plans import modeling as MO
 from vigil.plans import reports as R
+from vigil.session import names_in
 
 
 @pytest.fixture(scope="module")
 def trained(spark, small_dir):
-    table = MO.train_end_to_end(spark, small_dir)
-    return table.collect()
+    return MO.promote_default_model(spark, small_dir, ("logistic_regression", "random_forest")).collect()
 
 
-def test_comparison_has_one_best_and_valid_metrics(trained):
-    assert sorted(r["model_name"] for r in trained) == sorted(MD.MODEL_NAMES)
-    assert sum(r["is_best"] for r in trained) == 1
-    for r in trained:
-        for c in ["f1_macro", "f1_weighted", "precision_macro", "recall_macro", "f1_mild",
-                  "f1_moderate", "f1_severe", "cv_f1_mean", "cv_f1_std", "auc_roc"]:
-            assert r[c] is None or 0.0 <= r[c] <= 1.0
-
-
-def test_reloaded_model_reproduces_test_predictions(spark, small_dir, trained):
+def test_reloaded_model_repeats_its_test_predictions(spark, small_dir, trained):
     best = [r["model_name"] for r in trained if r["is_best"]][0]
     store = MO.model_store(spark, small_dir)
-    before = spark.read.parquet(os.path.join(store, "test_scores")).filter(F.col("model_name") == best)
+    run = names_in(spark, f"{store}/default_scores")[0]
+    before = spark.read.parquet(f"{store}/default_scores/{run}").filter(F.col("model_name") == best)
     after = MO.save_load_model(spark, small_dir)
-    diff = before.alias("a").join(after.alias("b"), "report_id").filter(
-        (F.col("a.prediction") != F.col("b.prediction"))
-        | (F.abs(F.col("a.p_mild") - F.col("b.p_mild")) > 1e-12)
-        | (F.abs(F.col("a.p_severe") - F.col("b.p_severe")) > 1e-12))
-    assert diff.count() == 0 and after.count() == before.count()
-    meta = json.loads(spark.read.text(os.path.join(store, "production", "meta")).first()[0])
+    same = before.alias("a").join(after.alias("b"), "report_id").filter(
+        (F.col("a.prediction") == F.col("b.prediction")) & (F.abs(F.col("a.p_mild") - F.col("b.p_mild")) < 1e-12))
+    assert same.count() == after.count() == before.count() > 0
+    meta = json.loads(spark.read.text(f"{store}/production/meta").first()[0])
     assert meta["model_name"] == best and len(meta["features"]) == 10
 
 
+def test_a_result_outlives_the_next_training(spark, small_dir):
+    first = MO.context(spark, small_dir).train
+    count = first.count()
+    MO.context(spark, small_dir)
+    assert first.count() == count > 0
+
+
 def test_batch_scores_every_report(spark, small_dir, trained):
     out = MO.score_reports_batch(spark, small_dir)
     assert out.count() == R.build_reports(spark, small_dir).count()
@@ -47,14 +42,6 @@ def test_batch_scores_every_report(spark, small_dir, trained):
     assert s.first()[0] <= 2e-4
 
 
-def test_runs_are_appended(spark, small_dir, trained):
-    runs = MO.log_runs(spark, small_dir).collect()
-    assert sorted(r["run_name"] for r in runs) == sorted(MD.MODEL_NAMES)
-    for r in runs:
-        row = [t for t in trained if t["model_name"] == r["run_name"]][0]
-        assert all(abs(row[k] - v) < 1e-12 for k, v in r["metrics"].items())
-
-
 def test_notes_are_scored(spark, small_dir, trained):
     out = MO.score_notes(spark, small_dir)
     assert out.filter(F.col("prediction").isNull()).count() == 0

@@ -167,7 +167,10 @@ def prepare_features(reports: DataFrame, train_filter: Column | None = None,
     """
     if featurizer is None:
         cond = train_filter if train_filter is not None else (F.col("split") == "train")
-        featurizer = ReportFeaturizer().fit(reports.filter(cond))
+        training = reports.filter(cond)
+        if not training.take(1):
+            raise ValueError("no training rows to fit the feature statistics on, and none were given")
+        featurizer = ReportFeaturizer().fit(training)
     out = featurizer.transform(reports)
     keep = ["report_id", "split"] if "split" in out.columns else ["report_id"]
     cols = keep + FEATURES[:3] + ["num_concomitant_drugs", "symptom_count", "has_comorbidity",

@@ -8,7 +8,7 @@ Every metric reads the scored rows once with a hash aggregate that combines
 map-side, and does the rest of its work on the small aggregated table.  No
 metric collects rows to the driver or sorts all rows of one class in one task:
 ROC points come from a two-phase running sum (score-range buckets, bucket
-offsets broadcast, then a window within each bucket).
+offsets joined back, then a window within each bucket).
 """
 
 from __future__ import annotations
@@ -212,7 +212,7 @@ def running_totals_desc(hist: DataFrame, part: list[str], buckets: int = 1024) -
 
     Scores lie in [0, 1].  Phase one totals each (part, score bucket); a
     window over that small table gives each bucket's offset, which is
-    broadcast back (its size is at most ``buckets`` rows per part).  Phase
+    joined back.  Phase
     two runs a window only within a (part, bucket), so no task ever holds a
     whole class.
     """
@@ -223,7 +223,7 @@ def running_totals_desc(hist: DataFrame, part: list[str], buckets: int = 1024) -
     offsets = per_bucket.select(*part, "_b",
                                 F.coalesce(F.sum("_bp").over(w), F.lit(0)).alias("_op"),
                                 F.coalesce(F.sum("_bn").over(w), F.lit(0)).alias("_on"))
-    h = h.join(F.broadcast(offsets), [*part, "_b"], "inner")
+    h = h.join(offsets, [*part, "_b"], "inner")
     wi = (Window.partitionBy(*part, "_b").orderBy(F.desc("score"))
           .rowsBetween(Window.unboundedPreceding, -1))
     return (h.withColumns({

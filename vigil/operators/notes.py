@@ -42,9 +42,24 @@ def extract_with_rules(notes: DataFrame) -> DataFrame:
     return records.dropDuplicates(["note_id"])
 
 
+def _whole_object(text: Column) -> Column:
+    """Text that is one JSON object and nothing else, parsed; NULL for any other text.
+
+    The parser stops after the first value, so the text is put into a list
+    before an end mark, which is out of place if anything follows the object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    whole = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.schema_of_variant(first).startswith("OBJECT<")
+    return F.when(whole, first)
+
+
 def reply_content(status: Column, body: Column) -> Column:
     """The message content of a successful reply, fences and padding removed."""
-    raw = F.when(status == 200, F.get_json_object(body, "$.choices[0].message.content"))
+    reply = _whole_object(body)
+    content = F.try_variant_get(reply, "$.choices[0].message.content", "variant")
+    raw = F.when((status == 200) & (F.schema_of_variant(content) == "STRING"),
+                 F.try_variant_get(reply, "$.choices[0].message.content", "string"))
     s = C.strip(raw)
     s = C.strip(F.regexp_replace(s, r"```(?:json)?", ""))
     s = F.regexp_replace(s, r"`+$", "")
@@ -64,9 +79,8 @@ def _number(v: Column, name: str) -> Column:
 
 def parse_content(content: Column) -> dict[str, Column]:
     """Parsed variant and usable flag of a reply's content text (one parse per row)."""
-    v = F.try_parse_json(content)
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
-    usable = F.coalesce(is_object & (F.size(F.json_object_keys(content)) > 0), F.lit(False))
+    v = _whole_object(content)
+    usable = F.coalesce(v.isNotNull() & (F.size(F.json_object_keys(content)) > 0), F.lit(False))
     return {"_v": v, "usable": usable}
 
 
@@ -82,8 +96,8 @@ def parsed_fields(v: Column, usable: Column) -> dict[str, Column]:
             c = F.when(_field_type(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
         else:
             t = _field_type(v, name)
-            c = F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-                       F.try_variant_get(v, f"$.{name}", "array<string>"))
+            words = F.try_variant_get(v, f"$.{name}", "array<string>")
+            c = F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(words, lambda w: w.isNotNull()), words)
         fields[name] = F.when(usable, c).cast(N.FIELD_TYPES[name])
     return fields
 

@@ -8,9 +8,8 @@ Ranking all rows of a class with one window would put a whole class (a third
 of the data or more) into one task.  Instead the rank is found in two phases:
 rows are counted per (class, hash bucket), where the bucket is the leading
 hex digits of the hash, a window over that small table gives each bucket's
-starting offset, the offsets are broadcast back, and the final window runs
-within a single (class, bucket).  The broadcast table has at most
-``classes x buckets`` rows, checked before it is built.
+starting offset, the offsets are joined back, and the final window runs within
+a single (class, bucket).  The offset table has one row per bucket in use.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from vigil.functions.cleaning import as_fraction
 
 BUCKET_HEX_DIGITS = 3          # 4096 buckets per class
-MAX_CLASSES = 64               # bound on the broadcast offset table
 
 
 def order_hash(key: Column | str, *salt: object) -> Column:
@@ -36,12 +34,11 @@ def rank_within_class(df: DataFrame, key: str, cls: str, *salt: object,
     """Add ``_rank``: 1-based position of each row within its class in hash order."""
     h = df.withColumn("_h", order_hash(key, *salt))
     h = h.withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
-    # At most (classes x 16**hex_digits) rows; callers bound the classes.
     counts = h.groupBy(cls, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(cls).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(cls, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(cls, "_b").orderBy("_h", key)
-    return (h.join(F.broadcast(offsets), [cls, "_b"])
+    return (h.join(offsets, [cls, "_b"])
             .withColumn("_rank", F.col("_off") + F.row_number().over(within))
             .drop("_h", "_b", "_off"))
 
@@ -71,8 +68,6 @@ def stratified_split(df: DataFrame, key: str = "report_id", cls: str = "severity
     Only the per-class counts (one row per class) reach the driver.
     """
     counts = {r[0]: r[1] for r in df.groupBy(cls).count().collect()}
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{len(counts)} classes; at most {MAX_CLASSES} can be stratified")
     alloc = test_allocation(counts, test_fraction)
     amap = F.create_map(*[x for c, n in alloc.items() for x in (F.lit(c), F.lit(n))])
     ranked = rank_within_class(df, key, cls, seed)
@@ -113,9 +108,9 @@ def balanced_class_weights(df: DataFrame, cls: str = "severity_encoded") -> Data
 
 
 def with_class_weights(df: DataFrame, cls: str = "severity_encoded", col: str = "weight") -> DataFrame:
-    """Attach each row's balanced class weight (the class table is broadcast)."""
+    """Attach each row's balanced class weight ."""
     w = balanced_class_weights(df, cls).select(cls, F.col("weight").alias(col))
-    return df.join(F.broadcast(w), cls)
+    return df.join(w, cls)
 
 
 # ---------------------------------------------------------------------------

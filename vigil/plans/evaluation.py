@@ -6,13 +6,13 @@ and three class probabilities.  Each job groups by ``model_name``.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import metrics as M
-from vigil.session import materialize
+from vigil.session import materialize, work_dir
 from vigil.sources.extracts import read_table
 
 BY = ["model_name"]
@@ -68,7 +68,9 @@ def review_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pick_best_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The best model by rounded macro F1; the comparison of all models is written as a table."""
     summary = M.summary_metrics(scored_table(spark, folder), BY)
+    write_tables({"model_comparison": summary}, f"{work_dir(spark, 'vigil-evaluation')}/{uuid.uuid4().hex}")
     return M.pick_best(summary).select("model_name", "f1_macro")
 
 
@@ -87,7 +89,7 @@ def evaluation_tables(scored: DataFrame, by: list[str] = BY) -> dict[str, DataFr
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write each table as CSV with a header row, one folder per table."""
     for name, df in tables.items():
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, name))
+        df.write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
 
 
 def evaluate_scored(scored: DataFrame, model_name: str | None = None,
@@ -109,5 +111,10 @@ def evaluate_scored(scored: DataFrame, model_name: str | None = None,
 
 def evaluate_model(spark: SparkSession, folder: str, model_name: str | None = None,
                    out_dir: str | None = None) -> DataFrame:
-    """Classification report of one model (default: the best); other tables via ``out_dir``."""
+    """Classification report of one model (default: the best).
+
+    ROC, calibration, Brier and abstain tables are written beside it, to
+    ``out_dir`` or to a new folder under the shared one.
+    """
+    out_dir = out_dir or f"{work_dir(spark, 'vigil-evaluation')}/{uuid.uuid4().hex}"
     return evaluate_scored(scored_table(spark, folder), model_name, out_dir)["classification_report"]

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.plans.reports import load_extracts
-from vigil.session import work_dir
+from vigil.session import folder_key, work_dir
 from vigil.streaming import ingest
 
 
 def _root(spark: SparkSession, kind: str, folder: str) -> str:
-    key = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark, kind), key)
+    return f"{work_dir(spark, kind)}/{folder_key(spark, folder)}"
 
 
 def ingest_quarter_upsert(spark: SparkSession, folder: str, quarters: list[str] | None = None) -> DataFrame:

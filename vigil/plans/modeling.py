@@ -10,10 +10,10 @@ tables and the run log live under a model store folder per input folder.
 from __future__ import annotations
 
 import ast
-import hashlib
 import json
 import logging
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,7 +29,7 @@ from vigil.operators import metrics as M
 from vigil.operators import models as MD
 from vigil.operators import sampling as S
 from vigil.plans import preparation as PR
-from vigil.session import work_dir
+from vigil.session import folder_key, path_exists, work_dir
 from vigil.sources.extracts import read_table
 
 log = logging.getLogger(__name__)
@@ -59,16 +59,15 @@ class Context:
 
 def model_store(spark: SparkSession, folder: str) -> str:
     """Folder holding the models and result tables trained from ``folder``."""
-    key = hashlib.md5(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark, "vigil-models"), key)
+    return f"{work_dir(spark, 'vigil-models')}/{folder_key(spark, folder)}"
 
 
 def context(spark: SparkSession, folder: str) -> Context:
     """Build, split and prepare the reports once, and store the prepared table."""
     store = model_store(spark, folder)
     prepared, featurizer = FE.prepare_features(PR.split_reports(spark, folder))
-    path = os.path.join(store, "prepared")
-    prepared.write.mode("overwrite").parquet(path)
+    path = f"{store}/prepared/{uuid.uuid4().hex}"
+    prepared.write.parquet(path)
     return Context(spark.read.parquet(path), featurizer, store)
 
 
@@ -122,16 +121,6 @@ def parse_params(text: str) -> dict:
     return ast.literal_eval(text)
 
 
-def recorded_best_params(spark: SparkSession, folder: str) -> dict[str, dict]:
-    """Best settings per model from the stored search results (``fold_scores``)."""
-    ranked = MD.rank_candidates(read_table(spark, folder, "fold_scores"))
-    best = {r["model_name"]: parse_params(r["params"]) for r in MD.best_candidate(ranked).collect()}
-    for name, override in MD.TUNED_OVERRIDES.items():
-        if name in best:
-            best[name].update(override)
-    return best
-
-
 def search(ctx: Context, name: str, grid: dict, features: list[str],
            parallelism: int | None = None) -> DataFrame:
     """Three-fold search of one model's grid; one row per candidate and fold.
@@ -197,7 +186,7 @@ def cross_validate_models(ctx: Context, features: list[str], params: dict[str, d
                                "model_name string, fold int, f1_macro double")
     stats = df.groupBy("model_name").agg(F.avg("f1_macro").alias("cv_mean"),
                                          F.stddev_pop("f1_macro").alias("cv_std"))
-    return df.join(F.broadcast(stats), "model_name")
+    return df.join(stats, "model_name")
 
 
 def compare(ctx: Context, features: list[str], params: dict[str, dict],
@@ -334,13 +323,15 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_candidates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Ranked tuning results from per-fold search scores; one CSV per model with ``out_dir``."""
+    """Ranked tuning results from per-fold search scores, written as one CSV folder per model.
+
+    They go to ``out_dir``, or to a new folder under the shared one.
+    """
     ranked = MD.rank_candidates(read_table(spark, folder, "fold_scores"))
-    if out_dir:
-        for r in ranked.select("model_name").distinct().collect():
-            (ranked.filter(F.col("model_name") == r[0]).orderBy("rank_test_score", "candidate")
-             .coalesce(1).write.mode("overwrite").option("header", True)
-             .csv(os.path.join(out_dir, f"{r[0]}_tuning_results")))
+    out_dir = out_dir or f"{work_dir(spark, 'vigil-tuning')}/{uuid.uuid4().hex}"
+    for r in ranked.select("model_name").distinct().collect():
+        (ranked.filter(F.col("model_name") == r[0]).orderBy("rank_test_score", "candidate")
+         .coalesce(1).write.option("header", True).csv(f"{out_dir}/{r[0]}_tuning_results"))
     return ranked
 
 
@@ -365,45 +356,60 @@ tune_random_forest = _tune_job("random_forest")
 tune_boosted_trees = _tune_job("xgboost")
 
 
-def train_and_compare(spark: SparkSession, folder: str, retune: bool = False) -> DataFrame:
-    """Compare the three models on one split with tuned settings.
+def _tuned(ctx: Context, features: list[str], grids: dict[str, dict] | None) -> dict[str, dict]:
+    return {n: tune(ctx, n, features, (grids or {}).get(n))[0] for n in MD.MODEL_NAMES}
+
 
-    Settings come from the stored search results by default; ``retune`` runs
-    the full three-fold searches again (900 fits with the default grids).
+def train_and_compare(spark: SparkSession, folder: str, grids: dict[str, dict] | None = None) -> DataFrame:
+    """Tune the three models, compare them on one split and promote the best.
+
+    ``grids`` replaces the default search grid of the models it names.
     """
     ctx = context(spark, folder)
     features = selected_features(ctx)
-    if retune:
-        params = {n: tune(ctx, n, features)[0] for n in MD.MODEL_NAMES}
-    else:
-        params = recorded_best_params(spark, folder)
-    table, _, _ = compare(ctx, features, params)
+    table, models, _ = compare(ctx, features, _tuned(ctx, features, grids))
+    save_production(ctx, models[table.filter("is_best").first()["model_name"]], features)
     return table
 
 
-def train_end_to_end(spark: SparkSession, folder: str, retune: bool = False) -> DataFrame:
+def train_end_to_end(spark: SparkSession, folder: str, grids: dict[str, dict] | None = None) -> DataFrame:
     """Whole run: reports, split, features, selection, tuning, comparison, evaluation, promotion."""
     from vigil.plans.evaluation import evaluate_scored, write_tables
-    from vigil.plans.reports import reports_from_folder
+    from vigil.plans.reports import build_reports
 
     ctx = context(spark, folder)
-    reports_from_folder(spark, folder).write.mode("overwrite").parquet(os.path.join(ctx.store, "reports"))
+    build_reports(spark, folder, f"{ctx.store}/reports/{uuid.uuid4().hex}")
     features = selected_features(ctx)
-    params = ({n: tune(ctx, n, features)[0] for n in MD.MODEL_NAMES} if retune
-              else recorded_best_params(spark, folder))
-    table, models, scored = compare(ctx, features, params)
+    table, models, scored = compare(ctx, features, _tuned(ctx, features, grids))
     best = table.filter("is_best").first()["model_name"]
     save_production(ctx, models[best], features)
-    tables = evaluate_scored(scored, best)
-    write_tables(tables, os.path.join(ctx.store, "evaluation"))
+    write_tables(evaluate_scored(scored, best), os.path.join(ctx.store, "evaluation"))
     return table
 
 
+def promote_default_model(spark: SparkSession, folder: str, names: tuple[str, ...] = tuple(MD.MODEL_NAMES)) -> DataFrame:
+    """Fit the classifiers with their default settings, compare them on the test rows, promote the best.
+
+    Neither tuning nor cross-validation runs, so this is the quick way to a
+    production model.  The test scores are kept with it.
+    """
+    ctx = context(spark, folder)
+    features = selected_features(ctx)
+    fitted = {n: fit_and_score(ctx, n, features) for n in names}
+    path = f"{ctx.store}/default_scores/{uuid.uuid4().hex}"
+    for name, (_, scored) in fitted.items():
+        MD.scored_for_metrics(scored, name).write.mode("append").parquet(path)
+    table = M.summary_metrics(spark.read.parquet(path), ["model_name"])
+    best = M.pick_best(table).first()["model_name"]
+    save_production(ctx, fitted[best][0], features)
+    return table.withColumn("is_best", F.col("model_name") == best)
+
+
 def ensure_production(spark: SparkSession, folder: str) -> str:
-    """Path of the production model of ``folder``, training it first if absent."""
-    path = os.path.join(model_store(spark, folder), "production")
-    if not os.path.exists(os.path.join(path, "meta")):
-        train_end_to_end(spark, folder)
+    """Path of the production model of ``folder``; one with default settings is trained if there is none."""
+    path = f"{model_store(spark, folder)}/production"
+    if not path_exists(spark, f"{path}/meta/_SUCCESS"):
+        promote_default_model(spark, folder)
     return path
 
 
@@ -444,7 +450,7 @@ def log_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs recorded by the latest comparison (trained first if needed)."""
     store = model_store(spark, folder)
     path = os.path.join(store, "runs")
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         train_and_compare(spark, folder)
     runs = spark.read.parquet(path)
     latest = runs.agg(F.max("logged_at")).first()[0]
@@ -462,7 +468,7 @@ def score_notes(spark: SparkSession, folder: str, threshold: float = M.REVIEW_TH
     """
     from vigil.operators.notes import notes_to_fields
 
-    model, _ = load_production(spark, ensure_production(spark, folder))
+    model, meta = load_production(spark, ensure_production(spark, folder))
     fields = notes_to_fields(read_table(spark, folder, "clinical_notes"),
                              read_table(spark, folder, "llm_replies"))
     rows = fields.select(

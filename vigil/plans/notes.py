@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import notes as O
-from vigil.session import spread
+from vigil.session import work_dir
 from vigil.sources.extracts import read_table
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "clinical_notes"), "note_id")
+    return read_table(spark, folder, "clinical_notes")
 
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "llm_replies"), "note_id")
+    return read_table(spark, folder, "llm_replies")
 
 
 def extract_with_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +49,11 @@ def extract_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return O.extract_with_fallback(_notes(spark, folder), _replies(spark, folder))
 
 
-def notes_to_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return O.notes_to_fields(_notes(spark, folder), _replies(spark, folder))
-
+def notes_to_fields(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the complete extracted-fields table and return it read back.
 
-def write_notes_fields(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the complete extracted-fields table and return it read back."""
-    O.notes_to_fields(_notes(spark, folder), _replies(spark, folder)) \
-        .write.mode("overwrite").parquet(out_path)
+    It goes to ``out_path``, or to a new folder under the shared one.
+    """
+    out_path = out_path or f"{work_dir(spark, 'vigil-notes')}/{uuid.uuid4().hex}"
+    O.notes_to_fields(_notes(spark, folder), _replies(spark, folder)).write.parquet(out_path)
     return spark.read.parquet(out_path)

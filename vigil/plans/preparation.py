@@ -6,6 +6,8 @@ with the seeded stratified split and fits statistics on training rows only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from vigil.operators import features as FE
 from vigil.operators import reports as R
 from vigil.operators import sampling as S
 from vigil.plans.reports import reports_from_folder
-from vigil.session import materialize
+from vigil.session import materialize, work_dir
 from vigil.sources.extracts import read_table
 
 SEED = 42
@@ -30,12 +32,18 @@ def labelled_reports(spark: SparkSession, folder: str) -> DataFrame:
 def split_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled reports with the seeded 80/20 stratified ``split`` column.
 
-    The reports and the split are each stored once, since the split reads the
-    reports twice (class counts, ranks) and the feature fit reads the split
-    twice (statistics, transform).
+    The split is made on report ids and labels alone.  The reports are stored
+    once without their notes and names, which no model reads.
     """
-    reports = materialize(labelled_reports(spark, folder))
-    return materialize(S.stratified_split(reports, "report_id", FE.TARGET, TEST_FRACTION, SEED))
+    needed = ["report_id", "severity", FE.TARGET, "age", "gender", "weight_kg", "dosage_mg", "route",
+              "num_concomitant_drugs", "symptom_count", "has_comorbidity", "has_prior_reaction"]
+    reports = materialize(labelled_reports(spark, folder).select(*needed))
+    return reports.join(key_split(reports).select("report_id", "split"), "report_id")
+
+
+def key_split(reports: DataFrame) -> DataFrame:
+    """The seeded split of report ids and labels."""
+    return S.stratified_split(reports.select("report_id", FE.TARGET), "report_id", FE.TARGET, TEST_FRACTION, SEED)
 
 
 def prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, FE.ReportFeaturizerModel]:
@@ -47,7 +55,8 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    return split_reports(spark, folder).select("report_id", "split")
+    keys = materialize(labelled_reports(spark, folder).select("report_id", FE.TARGET))
+    return key_split(keys).select("report_id", "split")
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -61,8 +70,14 @@ def split_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     return S.split_by_keys(reports, keys).select("report_id", "split")
 
 
-def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
-    return prepared(spark, folder)[0]
+def prepare_features(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The feature table; the fitted statistics are saved for later scoring.
+
+    They go to ``out_path``, or to a new folder under the shared one.
+    """
+    table, featurizer = prepared(spark, folder)
+    featurizer.save(out_path or f"{work_dir(spark, 'vigil-features')}/{uuid.uuid4().hex}")
+    return table
 
 
 def fit_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@ Each function takes a session and the folder holding ``demo_raw``,
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import cleaning as C
 from vigil.operators import reports as R
+from vigil.session import work_dir
 from vigil.sources import extracts as X
 
 log = logging.getLogger(__name__)
@@ -98,9 +100,30 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     return R.dedup_keep_first(X.read_extract(spark, folder, "demo"))
 
 
-def build_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One labelled row per report with demographics, first drug and reaction, worst outcome."""
-    return reports_from_folder(spark, folder)
+def build_reports(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """One labelled row per report with demographics, first drug and reaction, worst outcome.
+
+    The table is written to ``out_path``, or to a new folder under the shared
+    one, and read back; its class counts and the repeats removed are logged.
+    """
+    return store_reports(spark, load_extracts(spark, folder), out_path)
+
+
+def build_reports_from_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The same table from a folder of downloaded quarterly text files."""
+    return store_reports(spark, {n: X.read_delimited_quarters(spark, folder, n) for n in X.EXTRACTS}, out_path)
+
+
+def store_reports(spark: SparkSession, extracts: dict[str, DataFrame], out_path: str | None = None) -> DataFrame:
+    """Build, write and log the reports table of the four extracts."""
+    out_path = out_path or f"{work_dir(spark, 'vigil-reports')}/{uuid.uuid4().hex}"
+    R.build_reports(*(extracts[n] for n in X.EXTRACTS)).write.parquet(out_path)
+    written = spark.read.parquet(out_path)
+    for row in R.class_distribution(written).collect():
+        log.info("severity %s: %d reports (%.4f)", row["severity"], row["report_count"], row["share"])
+    removed = R.count_duplicate_reports(extracts["demo"], extracts["outc"]).first()["duplicates_removed"]
+    log.info("removed %d repeated DEMO lines", removed)
+    return written
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,20 +138,3 @@ def count_duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
 def approx_report_count(spark: SparkSession, folder: str) -> DataFrame:
     e = load_extracts(spark, folder, check=False)
     return R.approx_report_count(e)
-
-
-def write_reports(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Build the reports table, write it as parquet, and log its class counts.
-
-    Returns the written table read back, so later steps start from storage
-    rather than from the whole lineage.
-    """
-    reports = reports_from_folder(spark, folder)
-    reports.write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    for row in R.class_distribution(written).collect():
-        log.info("severity %s: %d reports (%.4f)", row["severity"], row["report_count"], row["share"])
-    e = load_extracts(spark, folder, check=False)
-    dup = R.count_duplicate_reports(e["demo"], e["outc"]).first()
-    log.info("removed %d repeated DEMO lines", dup["duplicates_removed"])
-    return written

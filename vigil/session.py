@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,8 +36,9 @@ def get_session(app_name: str = "vigil", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (local runs and tests) is a fresh private folder created and registered.
+    Reads ``spark.checkpoint.dir`` from the session.  Where it is unset, a local
+    session (as in tests) gets a fresh private folder; a cluster has no folder
+    that all of its machines share unless it is named, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="vigil-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -54,24 +57,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A subfolder of the checkpoint folder for tables a job writes for itself."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, name)
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
-def spread(df, key: str, min_partitions: int | None = None):
-    """Hash-partition ``df`` on ``key`` when its scan gives too few partitions.
+def _located(spark: SparkSession, path: str):
+    """A path of any file system Spark knows, with that file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system, system.makeQualified(where)
 
-    A large input read from many files is already split across tasks and is
-    returned unchanged.  A small input read from one file arrives as a single
-    partition; per-row work on it (regular expressions, JSON parsing) would
-    then run in one task.  Partitioning on the key that the next de-duplication,
-    aggregate or join uses means that step needs no second shuffle.
-    """
-    sc = df.sparkSession.sparkContext
-    want = min_partitions or sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, key)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, where = _located(spark, path)
+    return system.exists(where)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none if it is absent."""
+    system, where = _located(spark, path)
+    return sorted(s.getPath().getName() for s in system.listStatus(where)) if system.exists(where) else []
+
+
+def folder_key(spark: SparkSession, folder: str) -> str:
+    """A short name for a folder that is the same however its path is written."""
+    return hashlib.md5(_located(spark, folder)[1].toString().rstrip("/").encode()).hexdigest()[:12]
 
 
 def materialize(df):

@@ -9,7 +9,6 @@ inferred from the data and file order stays explicit.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.cleaning import null_if_missing
+from vigil.session import names_in, path_exists
 
 # Declared schemas of the landed extract tables.
 EXTRACT_SCHEMAS: dict[str, T.StructType] = {
@@ -77,11 +77,15 @@ TEXT_COLUMNS = {
     "OUTC": ["primaryid", "caseid", "outc_cod"],
 }
 
+# Columns without which no report can be built.
+NEEDED_COLUMNS = {"primaryid", "caseid", "age", "age_cod", "sex", "wt", "wt_cod", "occr_country", "drugname", "dose_amt",
+                  "route", "pt", "outc_cod"}
+
 QUARTER_PATTERN = re.compile(r"(\d\d)Q([1-4])")
 
 
 def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,10 +127,9 @@ def scan_quarterly_files(spark: SparkSession, folder: str, extract: str = "demo"
     file position, so file order is (src_file, line_no).  Fails when the
     folder or the extract is missing.
     """
-    if not os.path.isdir(folder):
+    if not path_exists(spark, folder):
         raise FileNotFoundError(f"no such folder: {folder}")
-    path = table_path(folder, f"{extract}_raw")
-    if not os.path.exists(path):
+    if not path_exists(spark, table_path(folder, f"{extract}_raw")):
         raise FileNotFoundError(f"no {extract} extract in {folder}")
     df = read_extract(spark, folder, extract)
     df = df.toDF(*[c.strip().lower() for c in df.columns])
@@ -154,27 +157,30 @@ def read_delimited_quarters(spark: SparkSession, folder: str, prefix: str) -> Da
     multi-file CSV read binds columns by position.  Adds ``src_file`` and a
     ``line_no`` that orders the lines of each file.
     """
-    if not os.path.isdir(folder):
+    if not path_exists(spark, folder):
         raise FileNotFoundError(f"no such folder: {folder}")
-    names = sorted(n for n in os.listdir(folder)
+    names = sorted(n for n in names_in(spark, folder)
                    if n.upper().startswith(prefix.upper()) and n.lower().endswith(".txt"))
     if not names:
         raise FileNotFoundError(f"no {prefix}*.txt files in {folder}")
     wanted = TEXT_COLUMNS.get(prefix.upper())
     by_layout: dict[tuple[str, ...], list[str]] = {}
     for name in names:
-        with open(os.path.join(folder, name), "rb") as fh:
-            header = fh.readline().decode("latin-1").rstrip("\r\n")
-        layout = tuple(h.strip().lower() for h in header.split("$"))
-        by_layout.setdefault(layout, []).append(os.path.join(folder, name))
+        path = f"{folder.rstrip('/')}/{name}"
+        header = spark.read.option("encoding", "ISO-8859-1").option("sep", "$").csv(path).first() or ()
+        layout = tuple((h or "").strip().lower() for h in header)
+        by_layout.setdefault(layout, []).append(path)
     parts = []
     for layout, paths in by_layout.items():
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(layout))])
         raw = (spark.read.schema(schema)
                .option("sep", "$").option("header", True)
-               .option("encoding", "ISO-8859-1").option("quote", "\u0000")
+               .option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"').option("multiLine", True)
                .csv(paths))
         raw = raw.toDF(*layout)
+        missing = sorted(set(wanted or ()) & NEEDED_COLUMNS - set(layout))
+        if missing:
+            raise ValueError(f"{paths[0]} has no column {', '.join(missing)}")
         keep = [c for c in (wanted or list(layout)) if c in layout]
         part = raw.select(
             *[F.col(c) for c in keep],
