@@ -29,7 +29,7 @@ from vigil.llm.words import text_bytes
 SPACE = "▁"
 NEVER = 2**31 - 1
 LONGEST_ROW = 40
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 180_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -40,14 +40,14 @@ class PairTable:
         self.symbols = sorted({*ranks, *chain.from_iterable(ranks), *map(chr, range(128))})
         number = {s: i for i, s in enumerate(self.symbols)}
         order = {score: i for i, score in enumerate(sorted(set(ranks.values())))}
-        self.characters = np.full(0x110000, -1, np.int64)
+        self.characters = np.full(0x110000, -1, np.int32)
         for s, i in number.items():
             if len(s) == 1:
                 self.characters[ord(s)] = i
         pairs = [(number[p[:i]], number[p[i:]], order[score], number[p]) for p, score in ranks.items()
                  for i in range(1, len(p)) if p[:i] in number and p[i:] in number]
         left, right, rank, merged = (np.array(x, np.int64) for x in zip(*pairs))
-        self.bits = max(8, len(pairs).bit_length() + 3)
+        self.bits = max(8, len(pairs).bit_length() + 1)
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.values = np.full((1 << self.bits, 2), NEVER, np.int32)
         keys, waiting = left << 32 | right, np.arange(len(pairs))
@@ -65,7 +65,7 @@ class PairTable:
 
     def slots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Table rows of these pairs; pairs that never merge get an empty row."""
-        keys = (left << 32 | right).ravel()
+        keys = (left.astype(np.int64) << 32 | right).ravel()
         slots = self._slot(keys)
         found = self.keys[slots]
         waiting = np.flatnonzero((found != keys) & (found >= 0))
@@ -249,7 +249,7 @@ def encode_pieces(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataF
         encoder = _encoder(shared.value)
         names = encoder.printed
         for batch in batches:
-            for piece in pieces_of(batch, 4 << 20):
+            for piece in pieces_of(batch, 2 << 20):
                 ids = encoder.encode([t or "" for t in piece["text"].to_pylist()])
                 printed = [hashlib.sha256(",".join([names[i] for i in x]).encode()).hexdigest() for x in ids]
                 columns = [piece["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array(printed, pa.string()),
