@@ -31,7 +31,7 @@ from vigil.session import work_dir
 BLOCK_IDS = 1 << 14
 CHUNK_IDS = 1 << 18
 END_ID = 0
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_000_000
 _STORED = ("part int, chunk int, first_doc long, docs int, tokens long, start_in_part long, "
            "doc_ids binary, lengths binary, blocks array<array<binary>>")
 #: White space that splits words for every reader alike, then a word; the rest of a text has its own entry.
@@ -79,10 +79,28 @@ class WordTokens:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+        size = self.library.get_vocab_size()
+        #: Bytes of each token; its printed form has one character for each.
+        self.widths = np.array([len(self.library.id_to_token(i) or "") for i in range(size)])
+
     def _library(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes()
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words; those between white space go to the library as one text."""
+        joined = [w for w in words if w[0] in " \n" and not w.isspace()]
+        rest = [w for w in words if w[0] not in " \n" or w.isspace()]
+        found = dict(zip(rest, self._library(rest)))
+        if joined:
+            ids = np.frombuffer(self._library(["".join(joined)])[0], np.uint32)
+            ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(w.encode()) for w in joined])) + 1
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(joined, (4 * ends).tolist()):
+                found[word] = data[begin:end]
+                begin = end
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [[] if _UNSURE.search(t) else _WORD.findall(t) for t in texts]
         words = set(chain.from_iterable(cut))
@@ -95,7 +113,7 @@ class WordTokens:
                 new.append(word)
             else:
                 self.recent[word] = known
-        self.recent.update(zip(new, self._library(new)))
+        self.recent.update(self._words(new))
         known = self.recent
         return [b"".join([known[w] for w in ws]) if ws or not t else self._library([t])[0]
                 for ws, t in zip(cut, texts)]
