@@ -29,7 +29,7 @@ from vigil.llm.words import text_bytes
 SPACE = "▁"
 NEVER = 2**31 - 1
 LONGEST_ROW = 40
-_KEPT_WORDS = 180_000
+_KEPT_WORDS = 140_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -249,7 +249,7 @@ def encode_pieces(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataF
         encoder = _encoder(shared.value)
         names = encoder.printed
         for batch in batches:
-            for piece in pieces_of(batch, 2 << 20):
+            for piece in pieces_of(batch, 1 << 20):
                 ids = encoder.encode([t or "" for t in piece["text"].to_pylist()])
                 printed = [hashlib.sha256(",".join([names[i] for i in x]).encode()).hexdigest() for x in ids]
                 columns = [piece["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array(printed, pa.string()),
