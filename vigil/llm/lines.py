@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.repeats import ANY, EARLIER_PLACE, Keys, settle, repeats, slice_count
-from vigil.llm.words import Words, _power, mix, words_of
+from vigil.llm.words import PIECE_BYTES, Words, _power, mix, runs_of_rows, words_of
 
 #: Lines of fewer words are removed only if they repeat exactly.
 LEAST_EDITED_WORDS = 8
@@ -51,19 +51,20 @@ class _Lines:
         return mix(self.run(a, i) + rest + (self.size[line] - 1).astype(np.uint64))
 
 
-def _lines_of(batch: pa.RecordBatch):
-    """Lines of a batch of texts as texts of their own, with their documents and numbers."""
-    split = pc.split_pattern(batch["text"], "\n")
-    counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False)
-    docs = np.repeat(batch["doc_id"].to_numpy(), counts)
-    numbers = np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts)
-    for words in words_of(np.arange(len(docs)), split.flatten()):
-        yield docs[words.ids], numbers[words.ids], words
+def _lines_of(batch: pa.RecordBatch, most_bytes: int):
+    """Lines of runs of texts as texts of their own, with their documents and numbers."""
+    for run in runs_of_rows(batch, most_bytes):
+        split = pc.split_pattern(run["text"], "\n")
+        counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False)
+        docs = np.repeat(run["doc_id"].to_numpy(), counts)
+        numbers = np.arange(len(docs)) - np.repeat(np.cumsum(counts) - counts, counts)
+        for words in words_of(np.arange(len(docs)), split.flatten(), most_bytes=most_bytes):
+            yield docs[words.ids], numbers[words.ids], words
 
 
 def _half_keys(batch: pa.RecordBatch):
     """Whole short lines, and halves of the others for partners as long or one word shorter."""
-    for docs, numbers, words in _lines_of(batch):
+    for docs, numbers, words in _lines_of(batch, 8 * PIECE_BYTES):
         lines = _Lines(words)
         short = np.flatnonzero((lines.size > 0) & (lines.size < LEAST_EDITED_WORDS))
         keys, owners = [lines.whole()[short]], [short]
@@ -86,7 +87,8 @@ def _variant_keys(batch: pa.RecordBatch):
     chosen = batch["places"]
     docs_of, wanted = np.repeat(batch["doc_id"].to_numpy(), np.diff(chosen.offsets.to_numpy())), chosen.flatten().to_numpy()
     wanted = pd.MultiIndex.from_arrays([docs_of, wanted])
-    for docs, numbers, words in _lines_of(batch):
+    # Every word becomes two keys here, so the runs are shorter.
+    for docs, numbers, words in _lines_of(batch, 3 * PIECE_BYTES):
         lines = _Lines(words)
         at = np.flatnonzero(pd.MultiIndex.from_arrays([docs, numbers]).isin(wanted) & (lines.size > 0))
         whole = lines.whole()[at]

@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -24,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import text_bytes
+from vigil.llm.words import PIECE_BYTES, runs_of_rows
 
 SPACE = "▁"
 NEVER = 2**31 - 1
@@ -205,16 +204,6 @@ class PieceEncoder:
         return [np.frombuffer(b"".join([known[w] for w in words]), np.int32).tolist() for words in cut]
 
 
-def pieces_of(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts have about ``most_bytes`` together, one row at least."""
-    _, offsets = text_bytes(batch["text"])
-    at = 0
-    while at < len(batch):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes)) - 1)
-        yield batch.slice(at, to - at)
-        at = to
-
-
 _encoders: dict[bytes, PieceEncoder] = {}
 
 
@@ -249,7 +238,7 @@ def encode_pieces(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataF
         encoder = _encoder(shared.value)
         names = encoder.printed
         for batch in batches:
-            for piece in pieces_of(batch, 1 << 20):
+            for piece in runs_of_rows(batch, PIECE_BYTES):
                 ids = encoder.encode([t or "" for t in piece["text"].to_pylist()])
                 printed = [hashlib.sha256(",".join([names[i] for i in x]).encode()).hexdigest() for x in ids]
                 columns = [piece["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array(printed, pa.string()),

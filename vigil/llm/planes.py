@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm.pieces import pieces_of, vocabulary_file
+from vigil.llm.pieces import vocabulary_file
+from vigil.llm.words import runs_of_rows
 from vigil.session import work_dir
 
 BLOCK_IDS = 1 << 14
@@ -160,7 +161,7 @@ def write_token_ids(docs: DataFrame, vocabulary: bytes, path: str) -> None:
 
         end = np.array([END_ID], np.uint32).tobytes()
         for batch in batches:
-            for piece in pieces_of(batch, 4 << 20):
+            for piece in runs_of_rows(batch, 4 << 20):
                 found = encoder.encode([t or "" for t in piece["text"].to_pylist()])
                 for doc, data in zip(piece["doc_id"].to_pylist(), found):
                     docs_.append(doc)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -68,6 +69,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def runs_of_rows(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have about ``most_bytes`` together, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of texts that lie end to end in ``data``, and each text's first word."""
     start, end = int(offsets[0]), int(offsets[-1])
