@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import text_bytes
+from vigil.llm.words import return_memory, text_bytes
 
 UNKNOWN = "und"
 _CELLS = 4096
@@ -119,6 +119,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             names += [model.languages[i] if ok else UNKNOWN for i, ok in zip(best.tolist(), lettered.tolist())]
             scores.append(np.where(lettered, near, 0))
             accepted.append(lettered & (near >= model.least_cosine))
+        return_memory()
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64()),
              pa.array(np.concatenate(accepted or [[]]).astype(bool))], names=["lang_pred", "score", "accepted"])

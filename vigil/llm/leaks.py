@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import sequence_hashes, words_of
+from vigil.llm.words import return_memory, sequence_hashes, words_of
 
 SEED_WORDS = 3
 LEAST_SCORE = 0.5
@@ -143,6 +143,7 @@ def _search(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
                 names=["doc_id", "item_id", "score", "last_word"])
+            return_memory()
 
     return docs.mapInArrow(compare, "doc_id long, item_id long, score double, last_word long")
 

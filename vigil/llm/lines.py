@@ -64,7 +64,7 @@ def _lines_of(batch: pa.RecordBatch, most_bytes: int):
 
 def _half_keys(batch: pa.RecordBatch):
     """Whole short lines, and halves of the others for partners as long or one word shorter."""
-    for docs, numbers, words in _lines_of(batch, 8 * PIECE_BYTES):
+    for docs, numbers, words in _lines_of(batch, 4 * PIECE_BYTES):
         lines = _Lines(words)
         short = np.flatnonzero((lines.size > 0) & (lines.size < LEAST_EDITED_WORDS))
         keys, owners = [lines.whole()[short]], [short]

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import PIECE_BYTES, runs_of_rows
+from vigil.llm.words import PIECE_BYTES, return_memory, runs_of_rows
 
 SPACE = "▁"
 NEVER = 2**31 - 1
@@ -246,6 +246,7 @@ def encode_pieces(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataF
                 if with_ids:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names=fields[:len(columns)])
+            return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, schema)
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.llm.words import return_memory
+
 SLICE_BYTES = 16 << 20
 LEAST_SLICES = 64
 ANY, EARLIER_TEXT, EARLIER_PLACE = "any", "earlier text", "earlier place"
@@ -152,6 +154,11 @@ def repeats(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Keys]]
                         [pa.array(columns[0], pa.int32()),
                          *(pa.array(c, pa.binary()) for c in columns[1:])],
                         names=["slice", "keys", "texts", "places", "docs"])
+            return_memory()
+
+    def meet(table):
+        found = _meet(table, rule)
+        return_memory()
+        return found
 
-    return (docs.mapInArrow(split, _PACKED).groupBy("slice")
-            .applyInArrow(lambda table: _meet(table, rule), _FOUND))
+    return docs.mapInArrow(split, _PACKED).groupBy("slice").applyInArrow(meet, _FOUND)

@@ -8,6 +8,7 @@ megabyte; a text is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,6 +70,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps a worker for later tasks of any kind."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def runs_of_rows(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts have about ``most_bytes`` together, one row at least."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
