@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.components import components
 from vigil.llm.repeats import ANY, Keys, repeats, slice_count
-from vigil.llm.words import mix, shingle_sets, words_of
+from vigil.llm.words import PIECE_BYTES, mix, return_memory, shingle_sets, words_of
 from vigil.session import materialize
 
 
@@ -45,7 +45,7 @@ def _set_sizes(docs: DataFrame, shingle: int) -> DataFrame:
     """Size and digest of every document's set, and how many of its shingles occur elsewhere at all."""
 
     def keys(batch):
-        for words in words_of(batch["doc_id"].to_numpy(), batch["text"], lower=True):
+        for words in words_of(batch["doc_id"].to_numpy(), batch["text"], lower=True, most_bytes=3 * PIECE_BYTES):
             hashes, bounds = shingle_sets(words, shingle)
             sizes = np.diff(bounds)
             texts = np.arange(len(sizes))
@@ -73,6 +73,7 @@ def _sets(docs: DataFrame, shingle: int) -> DataFrame:
                     [pa.array(words.ids, pa.int64()), pa.array(np.diff(bounds), pa.int64()),
                      pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
                     names=["doc_id", "n", "shingles"])
+            return_memory()
 
     return docs.mapInArrow(build, "doc_id long, n long, shingles array<long>")
 

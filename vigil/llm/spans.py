@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.llm.repeats import ANY, EARLIER_TEXT, Keys, repeats, slice_count
-from vigil.llm.words import sequence_hashes, words_of
+from vigil.llm.words import PIECE_BYTES, sequence_hashes, words_of
 
 #: Perfect difference covers: every difference modulo the period occurs.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> Data
     slices = slice_count(docs)
 
     def anchors(batch):
-        for words in words_of(batch["doc_id"].to_numpy(), batch["text"]):
+        for words in words_of(batch["doc_id"].to_numpy(), batch["text"], most_bytes=8 * PIECE_BYTES):
             hashes, whole = sequence_hashes(words, anchor)
             texts = words.owners()
             places = np.arange(len(hashes)) - words.bounds[texts]
@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> Data
         shared = batch["places"]
         bounds, values = shared.offsets.to_numpy(), shared.values.to_numpy()
         done = 0
-        for words in words_of(batch["doc_id"].to_numpy(), batch["text"]):
+        for words in words_of(batch["doc_id"].to_numpy(), batch["text"], most_bytes=8 * PIECE_BYTES):
             hashes, whole = sequence_hashes(words, size)
             count = len(words.ids)
             edges = bounds[done:done + count + 1]

@@ -114,7 +114,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.n
 
 
 def words_of(ids: np.ndarray, column: pa.Array, lower: bool = False,
-             most_bytes: int = 8 * PIECE_BYTES) -> Iterator[Words]:
+             most_bytes: int = 2 * PIECE_BYTES) -> Iterator[Words]:
     """Word hashes of a text column, in runs of texts of about ``most_bytes`` bytes."""
     data, offsets = text_bytes(column)
     begin = 0
