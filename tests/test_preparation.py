@@ -67,6 +67,14 @@ def test_approx_medians_within_rank_bound(spark, sf_dir):
         assert below - 0.01 * n <= n / 2 <= at_or_below + 0.01 * n
 
 
+@pytest.mark.parametrize("ages,expected", [([], None), ([7.0], 7.0), ([1.0, 1.0, 9.0], 1.0), ([3.0, None, 8.0], 5.5),
+                                           ([float(i * 7 % 100) for i in range(100)], 49.5)])
+def test_exact_medians_by_hand(spark, ages, expected):
+    rows = spark.createDataFrame([(a, 5.0, None) for a in ages], "age double, weight_kg double, dosage_mg double")
+    got = FE.medians(rows.repartition(4)).first()
+    assert (got["age"], got["weight_kg"], got["dosage_mg"]) == (expected, 5.0 if ages else None, None)
+
+
 def test_test_rows_never_change_training_statistics(spark, sf_dir):
     reports = P.split_reports(spark, sf_dir)
     # Made-up change: every test row gets an extreme age, weight and dose.

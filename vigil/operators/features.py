@@ -1,7 +1,7 @@
 """Leakage-free feature preparation as a Spark ML Estimator / Model pair.
 
 ``ReportFeaturizer.fit`` reads only the rows it is given (the training rows)
-and computes three medians in one aggregate.  The fitted
+and computes three medians.  The fitted
 ``ReportFeaturizerModel`` holds them as Params, so it is saved and loaded with
 the rest of a ``PipelineModel``, and its ``transform`` is a single projection
 with the medians inlined as literals: no join, no shuffle, and it applies to
@@ -17,6 +17,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import materialize
+
 # Clipping bounds applied before medians are fitted and before imputation.
 CLIP_BOUNDS = {"age": (0.0, 120.0), "weight_kg": (20.0, 300.0), "dosage_mg": (0.0, 10000.0)}
 # Fixed category codes (not data-dependent, unlike StringIndexer).
@@ -64,17 +66,34 @@ def clipped(df: DataFrame) -> DataFrame:
     })
 
 
-def median_exprs(approx: bool = False, accuracy: int = 10000) -> list[Column]:
-    """One aggregate for all three medians.
+def medians(df: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
+    """One row with the medians of age, weight and dose; null without values.
 
-    Exact medians average the two middle values of an even count.  Their
-    buffer holds each distinct value once, which suits these clipped,
-    coarse-grained columns; ``approx`` uses a quantile sketch whose rank error
-    is at most 1/accuracy of the row count.
+    Exact medians average the two middle values of an even count.  For them
+    rows are counted per value, and the counts are dealt to tasks by range;
+    the totals of these ranges tell where the middle lies, so no task holds a
+    whole column.  ``approx`` uses a quantile sketch whose rank error is at
+    most 1/accuracy of the row count.
     """
     if approx:
-        return [F.percentile_approx(c, 0.5, accuracy).cast("double").alias(c) for c in MEDIAN_COLUMNS]
-    return [F.median(c).cast("double").alias(c) for c in MEDIAN_COLUMNS]
+        return df.agg(*[F.percentile_approx(c, 0.5, accuracy).cast("double").alias(c) for c in MEDIAN_COLUMNS])
+    each = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in MEDIAN_COLUMNS])
+    counts = materialize(df.select(F.explode(each).alias("value")).select("value.*").filter("x is not null")
+                         .groupBy("name", "x").agg(F.count("*").alias("n"))
+                         .repartitionByRange("name", "x").withColumn("part", F.spark_partition_id()))
+    column = Window.partitionBy("name")
+    parts = counts.groupBy("name", "part").agg(F.sum("n").alias("size")).select(
+        "name", "part", F.sum("size").over(column).alias("total"),
+        (F.sum("size").over(column.orderBy("part")) - F.col("size")).alias("start"))
+    last = F.col("start") + F.sum("n").over(Window.partitionBy("name", "part").orderBy("x"))
+    ranked = counts.join(parts, ["name", "part"]).withColumn("last", last)
+
+    def at(name: str, rank: Column) -> Column:
+        return F.max(F.when((F.col("name") == name) & (rank <= F.col("last"))
+                            & (rank > F.col("last") - F.col("n")), F.col("x")))
+
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    return ranked.agg(*[((at(c, lower) + at(c, upper)) / 2).alias(c) for c in MEDIAN_COLUMNS])
 
 
 class _FeaturizerParams(Params):
@@ -100,7 +119,7 @@ class ReportFeaturizer(Estimator, _FeaturizerParams, DefaultParamsReadable, Defa
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "ReportFeaturizerModel":
-        row = clipped(dataset).agg(*median_exprs(self.getOrDefault("approxMedians"))).first()
+        row = medians(clipped(dataset), self.getOrDefault("approxMedians")).first()
         model = ReportFeaturizerModel()
         model._set(fitted=True)
         for name, value in (("ageMedian", row["age"]), ("weightMedian", row["weight_kg"]),
@@ -185,7 +204,7 @@ def prepare_features(reports: DataFrame, train_filter: Column | None = None,
 
 def fit_medians(train: DataFrame, approx: bool = False) -> DataFrame:
     """One row of training medians (exact by default) of clipped age, weight, dose."""
-    agg = clipped(train).agg(*median_exprs(approx))
+    agg = medians(clipped(train), approx)
     out = agg.select(F.col("age").alias("age_median"), F.col("weight_kg").alias("weight_median"),
                      F.col("dosage_mg").alias("dose_median"))
     return out if approx else out.withColumn("dose_threshold", F.col("dose_median"))
