@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import materialize
+
 CLASSES = ["Mild", "Moderate", "Severe"]
 PROB_COLS = ["p_mild", "p_moderate", "p_severe"]
 ABSTAIN_THRESHOLDS = [0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
@@ -207,19 +209,17 @@ def score_histogram(scored: DataFrame, by: list[str], resolution: float | None =
             .agg(F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg")))
 
 
-def running_totals_desc(hist: DataFrame, part: list[str], buckets: int = 1024) -> DataFrame:
+def running_totals_desc(hist: DataFrame, part: list[str]) -> DataFrame:
     """Add ``pos_above`` and ``neg_above``: totals over strictly higher scores.
 
-    Scores lie in [0, 1].  Phase one totals each (part, score bucket); a
-    window over that small table gives each bucket's offset, which is
-    joined back.  Phase
-    two runs a window only within a (part, bucket), so no task ever holds a
-    whole class.
+    The histogram is dealt to tasks by range of score, so ranges hold about as
+    many rows however the scores lie.  A window over the ranges' totals gives
+    each range's offset, which is joined back; a second window runs only
+    within a range, so no task ever holds a whole class.
     """
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    h = hist.withColumn("_b", b)
+    h = materialize(hist.repartitionByRange(*part, F.desc("score")).withColumn("_b", F.spark_partition_id()))
     per_bucket = h.groupBy(*part, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    w = Window.partitionBy(*part).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*part, "_b",
                                 F.coalesce(F.sum("_bp").over(w), F.lit(0)).alias("_op"),
                                 F.coalesce(F.sum("_bn").over(w), F.lit(0)).alias("_on"))
