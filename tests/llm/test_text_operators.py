@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from vigil.llm.languages import fit_languages, identify_languages
-from vigil.llm.leaks import find_leaks
+from vigil.llm.leaks import align, find_leaks
 from vigil.llm.lines import remove_repeated_lines
 from vigil.llm.overlap import similar_documents
 from vigil.llm.pieces import encode_pieces, vocabulary_file
@@ -94,6 +94,30 @@ def test_benchmark_copies(spark, docs):
     assert got[1, 1] == 1 and 0.8 < got[20, 1] < 1
 
 
+def test_every_edited_benchmark_copy_is_found(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    items = [[f"i{i}w{j}" if j % 4 else "the" for j in range(size)] for i, size in enumerate([3, 5, 9, 17, 30, 44] * 4)]
+    texts = []
+    # Made-up copies: words changed, left out or added at random, every third changed, one added after each.
+    for words in items:
+        for share in (0.2, 0.25, 0.3, 0.35):
+            copy = [{0: ["new"], 1: [], 2: [w, "new"]}[int(rng.integers(3))] if rng.random() < share else [w] for w in words]
+            texts.append([x for part in copy for x in part])
+            texts.append([w if rng.random() >= share else "new" for w in words])
+        texts.append([w if j % 3 != 2 else "new" for j, w in enumerate(words)])
+        texts.append([x for w in words for x in (w, "new")])
+    texts = [["the", "before"] * 30 + words + ["the", "after"] * 30 for words in texts]
+    ids = {w: i for i, w in enumerate(sorted({w for words in items + texts for w in words}))}
+    coded = [np.array([ids[w] for w in words]) for words in texts]
+    want = {(t, i): align(np.array([ids[w] for w in words]), text)[0]
+            for i, words in enumerate(items) for t, text in enumerate(coded)}
+    want = {pair: score for pair, score in want.items() if score >= 0.5}
+    got = find_leaks(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                     spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in got.collect()} == want
+
+
 def test_pieces_equal_the_library(docs):
     model = vocabulary_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -1,9 +1,15 @@
 """Find copies of benchmark items in training documents.
 
-Each item's rarest word triples in the corpus are its seeds.  A document that
-holds a seed is compared with the item round that place by Smith-Waterman
-alignment over words, so copies with changed, missing or added words score
-high while shared phrases do not.
+A copy is a Smith-Waterman alignment over words, so copies with changed,
+missing or added words score high while shared phrases do not.  Pairs of words
+that stand next to each other, or with one word between them, are the seeds
+that say where to align.
+
+A copy that reaches the score ``s`` of an item of ``n`` words must hold at
+least ``s * n - 1`` of the item's seeds: each edit between two matching words
+costs a point, and the points run out before more of them can be two edits
+apart.  So an item can do without all but one of that many, and its most
+frequent ones in the corpus are left out, without missing a copy.
 """
 
 from __future__ import annotations
@@ -16,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.words import return_memory, sequence_hashes, words_of
+from vigil.llm.words import Words, mix, return_memory, words_of
 
-SEED_WORDS = 3
+LEAST_WORDS = 3
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 4 << 20
 _FILTER = 1 << 22
 _SAME, _OTHER, _GAP = 2, -1, -1
+_SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass
@@ -47,14 +54,26 @@ class Items:
         return np.flatnonzero(self.filter[hashes & np.uint64(_FILTER - 1)])
 
 
+def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all pairs of words at most one word apart in a text, and where each pair begins."""
+    ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    hashes, places = [], []
+    for step in (1, 2):
+        first = np.flatnonzero(np.arange(len(ends)) + step < ends)
+        hashes.append(mix(words.hashes[first] + words.hashes[first + step] * _SECOND))
+        places.append(first)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
 def _items(ids: list[int], texts: list[str]) -> Items:
     words = next(words_of(np.array(ids, np.int64), pa.array(texts, pa.string()), lower=True, most_bytes=2**62))
-    hashes, whole = sequence_hashes(words, SEED_WORDS)
-    owners = words.owners()
-    order = np.flatnonzero(whole)
+    hashes, places = _seeds(words)
+    owners = words.owners()[places]
+    order = np.flatnonzero(np.diff(words.bounds)[owners] >= LEAST_WORDS)
     order = order[np.argsort(hashes[order], kind="stable")]
     parts = [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    block = Items(words.ids, parts, hashes[order], owners[order], order - words.bounds[owners[order]], np.zeros(0, bool))
+    owners, places = owners[order], places[order]
+    block = Items(words.ids, parts, hashes[order], owners, places - words.bounds[owners], np.zeros(0, bool))
     return block.keep(np.arange(len(order)))
 
 
@@ -74,7 +93,7 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
 
 
 def _frequencies(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often each of the items' triples occurs in the whole corpus."""
+    """How often each of the items' seeds occurs in the whole corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def count(batches):
@@ -83,8 +102,7 @@ def _frequencies(docs: DataFrame, items: Items) -> np.ndarray:
         total = np.zeros(len(first) + 1, np.int64)
         for batch in batches:
             for words in words_of(batch["doc_id"].to_numpy(), batch["text"], lower=True):
-                hashes, whole = sequence_hashes(words, SEED_WORDS)
-                found = hashes[whole]
+                found, _ = _seeds(words)
                 found = found[known.hits(found)]
                 at = np.minimum(np.searchsorted(first, found), max(len(first) - 1, 0))
                 total += np.bincount(at[first[at] == found] if len(first) else at, minlength=len(total))
@@ -99,12 +117,21 @@ def _frequencies(docs: DataFrame, items: Items) -> np.ndarray:
     return times[which]
 
 
-def _rarest_half(items: Items, times: np.ndarray) -> np.ndarray:
-    order = np.lexsort((items.places, times, items.owners))
-    owners = items.owners[order]
-    starts = np.searchsorted(owners, owners)
-    sizes = np.searchsorted(owners, owners, side="right") - starts
-    return np.sort(order[np.arange(len(order)) - starts < (sizes + 1) // 2])
+def _enough_seeds(items: Items, times: np.ndarray, least_score: float) -> np.ndarray:
+    """The seeds at each item's rarest places, as many as every copy with the least score must meet."""
+    sizes = np.array([len(w) for w in items.words], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    place = starts[items.owners] + items.places
+    frequency = np.bincount(place, times, minlength=int(sizes.sum()))
+    met = np.ceil(least_score * sizes - 1 - 1e-9).astype(np.int64)
+    kept = sizes - 1 - np.maximum(met - 1, 0)
+    used = np.unique(place)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[used]
+    order = np.lexsort((used, frequency[used], owner))
+    rank = np.arange(len(used)) - np.searchsorted(owner, owner)
+    chosen = np.zeros(int(sizes.sum()), bool)
+    chosen[used[order]] = rank < kept[owner]
+    return np.flatnonzero(chosen[place])
 
 
 def _search(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
@@ -115,11 +142,11 @@ def _search(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
         for batch in batches:
             found = []
             for words in words_of(batch["doc_id"].to_numpy(), batch["text"], lower=True):
-                hashes, whole = sequence_hashes(words, SEED_WORDS)
+                hashes, places = _seeds(words)
                 at = known.hits(hashes)
-                at = at[whole[at]]
-                low = np.searchsorted(known.grams, hashes[at])
-                many = np.searchsorted(known.grams, hashes[at], side="right") - low
+                hashes, at = hashes[at], places[at]
+                low = np.searchsorted(known.grams, hashes)
+                many = np.searchsorted(known.grams, hashes, side="right") - low
                 at, seed = np.repeat(at, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
                 texts = np.searchsorted(words.bounds, at, side="right") - 1
                 # Seeds of one copy lie near one diagonal; each run of near diagonals is aligned once.
@@ -128,13 +155,17 @@ def _search(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
                 best = {}
                 last = None
                 for text, item, begin in zip(texts[order].tolist(), known.owners[seed][order].tolist(), begins[order].tolist()):
-                    size = len(known.words[item])
-                    slack = size // 2 + 2
-                    if last and last[:2] == (text, item) and begin <= last[2] + slack // 2:
+                    if last and last[:2] == (text, item) and begin <= last[2]:
                         continue
-                    last = text, item, begin
+                    size = len(known.words[item])
+                    # More added words than this cost a perfect copy its score.
+                    slack = math.ceil(_SAME * size * (1 - least_score)) + 1
+                    last = text, item, begin + slack // 2
                     a = max(begin - slack, int(words.bounds[text]))
-                    b = min(begin + size + 2 * slack, int(words.bounds[text + 1]))
+                    b = min(last[2] + size + slack, int(words.bounds[text + 1]))
+                    # The score is never above the share of the item's words that occur here at all.
+                    if np.isin(known.words[item], words.hashes[a:b]).sum() / size < least_score:
+                        continue
                     score, end = align(known.words[item], words.hashes[a:b])
                     if score >= least_score and score > best.get((text, item), (0, 0))[0]:
                         best[text, item] = score, a + end - int(words.bounds[text])
@@ -153,8 +184,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
 
     Takes ``doc_id, text`` and ``item_id, text``.  ``score`` is the alignment's
     share of a perfect copy's, ``last_word`` where in the document it ends; each
-    document and item has its best copy only.  Letters A-Z match in either
-    case.  Null or empty texts and rows without an id hold nothing, and items of fewer than three words
+    document and item has its best copy only.  Every copy of two words or more
+    that reaches ``least_score`` is found.  Letters A-Z match in either case.  Null or empty texts and rows without an id hold nothing, and items of fewer than three words
     are not looked for.  Items go to the tasks in blocks of bounded size, and
     the corpus is read twice for each block.
     """
@@ -169,7 +200,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST
         if not rows:
             continue
         held = _items([r["item_id"] for r in rows], [r["text"] for r in rows])
-        part = _search(docs, held.keep(_rarest_half(held, _frequencies(docs, held))), least_score)
+        part = _search(docs, held.keep(_enough_seeds(held, _frequencies(docs, held), least_score)), least_score)
         found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, last_word long")
