@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil.llm.components import components
 from vigil.llm.hosts import judge_pages
 from vigil.llm.nearest import nearest_vectors
-from vigil.llm.wrappers import extract_main_text, infer_wrapper, expression
+from vigil.llm.wrappers import extract_main_text, infer_wrapper, expression, main_text
 
 PAGE = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
         "<div class='post'><h2>{0}</h2><p>First &amp; <b>{1}</b><br>line.<p>Second\n  block</div>"
@@ -26,6 +26,20 @@ def test_main_text_of_odd_pages(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_skipped_elements_end_without_end_tags():
+    for page, want in [
+        ('<article><p class="notice">Old<p>Real text</p><p>More</article>', "Real text\nMore"),
+        ('<article><ul><li class="ad">Buy<li>One<li>Two</ul>End</article>', "One\nTwo\nEnd"),
+        ('<article><section><div class="ad">Buy<b>now</section><p>Real</article>', "Real"),
+        ('<article><p class="notice">Old<div>Real</div>text</article>', "Real\ntext"),
+        ('<article><div class="ad">Buy<div>this</div>now</div>Real</article>', "Real"),
+        ('<article><table><tr><td class="ad">Buy<td>One<tr><td>Two</table></article>', "One\nTwo"),
+        ('<main><article>Real</main><p>Other', "Real"),
+    ]:
+        assert main_text(page, "article") == want
+    assert main_text("<html><head><title>T</title><body><nav>Menu</nav><p>Real", None) == "Real"
+
+
 def test_wrapper_generalises_differences():
     made = infer_wrapper(["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li><li>d</li><li>e</li></ul><i>new</i><p>x</p>"])
     assert expression(made) == "<ul> (<li> # </li>)+ </ul> (<i> new </i>)? <p> x </p>"

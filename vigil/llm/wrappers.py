@@ -33,6 +33,22 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_LIMITS = {"html", "table", "td", "th", "caption", "template", "object"}
+_LISTS = _LIMITS | {"ul", "ol", "menu"}
+_TABLES = {"html", "table", "template"}
+_ROWS, _CELLS = {"tbody", "thead", "tfoot"}, {"td", "th"}
+#: Start tags that end an open paragraph.
+ENDS_PARAGRAPH = HEADINGS | {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "search", "section", "summary", "table", "ul"}
+#: Elements that a start tag ends if they are open, and the elements beyond which it does not look for them.
+ENDED = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, _LIMITS | {"dl"}), "dd": ({"dt", "dd"}, _LIMITS | {"dl"}),
+         "option": ({"option"}, _LIMITS | {"select", "optgroup"}), "optgroup": ({"optgroup"}, _LIMITS | {"select"}),
+         "tr": ({"tr", "caption"}, _TABLES), **dict.fromkeys(_CELLS, (_CELLS, _TABLES | {"tr"})),
+         **dict.fromkeys(_ROWS, (_ROWS | {"caption"}, _TABLES))}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 PAGES_PER_HOST = 8
 #: Longer runs without a repeated group are not aligned node by node; the wrapper then has either as a whole.
 MOST_COMPARED = 4_000_000
@@ -60,6 +76,58 @@ def _noise(name: str, names: str) -> bool:
     return name in SKIPPED or bool(names) and not MARKS.isdisjoint(re.split(r"[\s_-]+", names))
 
 
+class OpenElements:
+    """The elements open at a place of a page, also where end tags are left out or misplaced."""
+
+    def __init__(self):
+        self.names: list[str] = []
+
+    def _last(self, names: set[str], limits: set[str]) -> int:
+        for i in range(len(self.names) - 1, -1, -1):
+            if self.names[i] in names:
+                return i
+            if self.names[i] in limits:
+                break
+        return -1
+
+    def _end(self, at: int) -> None:
+        if at >= 0:
+            del self.names[at:]
+
+    def text(self) -> None:
+        """Text outside the elements of a head ends the head."""
+        if self.names and self.names[-1] == "head":
+            self.names.pop()
+
+    def start(self, name: str) -> None:
+        """End what the start tag implies the end of; elements with content are then open."""
+        if name not in IN_HEAD:
+            self.text()
+        if name in ENDED:
+            self._end(self._last(*ENDED[name]))
+        if name in ENDS_PARAGRAPH:
+            self._end(self._last({"p"}, _LIMITS | {"button"}))
+        if name in HEADINGS and self.names and self.names[-1] in HEADINGS:
+            self.names.pop()
+
+    def open(self, name: str) -> None:
+        if name not in VOID:
+            self.names.append(name)
+
+    def close(self, name: str) -> None:
+        """End an element and all that it holds; an end tag without its element does nothing."""
+        if name in INLINE:
+            at = self._last({name}, _LIMITS)
+            if at >= 0 and not INLINE.issuperset(self.names[at:]):
+                # The blocks that began inside go on, no longer held by this element.
+                self.names[at] = ""
+                return
+        else:
+            tabular = name in _TABLES | _ROWS | _CELLS | {"tr", "caption", "body"}
+            at = self._last({name}, _TABLES if tabular else _LISTS if name == "li" else _LIMITS)
+        self._end(at)
+
+
 # A wrapper is a list of nodes: a tag, ("text", words or None for a slot), ("optional", nodes) or ("repeat", nodes).
 
 def _shape(node) -> tuple:
@@ -216,35 +284,42 @@ def main_text(page: str | None, element: str | None) -> str:
             blocks.append(text)
         words.clear()
 
-    at, end = 0, len(listed)
-    for start in inside or [0]:
-        if start < at:
+    elements = OpenElements()
+    starts = set(inside)
+    # How many elements are open outside the one that is read, and outside the one that is skipped.
+    read, skipped = None if inside else -1, None
+    for at, token in enumerate(listed):
+        if isinstance(token, str):
+            if token.strip():
+                elements.text()
+        elif token[2]:
+            elements.close(token[0])
+        else:
+            elements.start(token[0])
+        names = elements.names
+        if skipped is not None and (len(names) <= skipped or not names[skipped]):
+            skipped = None
+        if read is not None and 0 <= read and (len(names) <= read or not names[read]):
+            read = None
+            close_block()
+        if isinstance(token, str):
+            if read is not None and skipped is None:
+                words.append(token)
             continue
-        at, depth, skipped, skipped_depth = start, 0, "", 0
-        while at < end:
-            token = listed[at]
-            at += 1
-            if isinstance(token, str):
-                if not skipped:
-                    words.append(token)
-                continue
-            name, names, closes = token
-            if skipped:
-                if name == skipped:
-                    skipped_depth += -1 if closes else 1
-                    skipped = skipped if skipped_depth else ""
-                continue
-            if name == wanted and inside:
-                depth += -1 if closes else 1
+        name, marks, closes = token
+        if read is not None and skipped is None:
             if name == "br":
                 words.append(" ")
             elif name not in INLINE:
                 close_block()
-            if not closes and name not in VOID and at - 1 != start and _noise(name, names):
-                skipped, skipped_depth = name, 1
-            if inside and not depth:
-                break
-        close_block()
+        if closes:
+            continue
+        if read is None and at in starts:
+            read, skipped = len(names), None
+        elif read is not None and skipped is None and name not in VOID and _noise(name, marks):
+            skipped = len(names)
+        elements.open(name)
+    close_block()
     return "\n".join(blocks)
 
 
