@@ -1,7 +1,9 @@
 """Operators on whole texts against brute-force statements of what they return."""
 
+import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -157,6 +159,23 @@ def test_languages_of_held_out_texts(spark, docs, sf_dir):
     assert not odd[3]["accepted"] and odd[3]["score"] == 0 and 0 <= odd[10]["score"] <= 1
 
 
+def test_texts_in_no_known_language_are_rejected(spark, sf_dir):
+    table = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+    model = fit_languages(table.filter("doc_id % 2 = 0"))
+    clean = table.filter("doc_id % 2 = 1 and text rlike '[a-zA-Z]{3}'")
+    for size in (20, 60, 300, 100_000):
+        found = identify_languages(clean.selectExpr("doc_id", f"substring(text, 1, {size}) as text"), model)
+        assert found.filter("accepted").count() >= 0.97 * found.count()
+    # Made-up noise, and a language that no document is written in.
+    rng = random.Random(3)
+    odd = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=size)) for size in (300, 1000, 5000) for _ in range(10)]
+    odd += [base64.b64encode(rng.randbytes(size)).decode() for size in (300, 1000, 4000) for _ in range(10)]
+    odd.append("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+               "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
+    rows = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    assert identify_languages(rows, model).filter("accepted").count() == 0
+
+
 def test_empty_tables(spark, empty, tmp_dir):
     items = spark.createDataFrame([], "item_id long, text string")
     assert similar_documents(empty).count() == remove_repeated_passages(empty).count() == 0

@@ -4,7 +4,8 @@ Texts become unit vectors of hashed letter pairs and triples, weighted by
 frequency and rarity.  Each language has several centroids, clustered from a
 bounded sample of labelled texts, so that different kinds of text in one
 language keep their own.  A text takes the language of the centroid with the
-largest cosine, and is rejected where even that one is too far away.
+largest cosine, and is rejected where that cosine is below what labelled texts
+of its length reach.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from vigil.llm.words import return_memory, text_bytes
 
 UNKNOWN = "und"
 _CELLS = 4096
+#: Lengths of texts are told apart by powers of two.
+_LENGTHS = 24
+#: A bound is this share of the cosine that all but one in a hundred labelled texts reach.
+_MARGIN = 0.85
+#: Fewer labelled texts say nothing about a bound.
+_LEAST_TEXTS = 50
 _LETTERS = np.zeros(256, np.uint32)
 _LETTERS[97:123] = np.arange(1, 27)
 _LETTERS[65:91] = np.arange(1, 27)
@@ -28,12 +35,12 @@ _LETTERS[128:] = np.arange(27, 155)
 
 @dataclass
 class LanguageModel:
-    """Centroids as unit rows, the language of each, and the weight of each cell."""
+    """Centroids as unit rows, the language of each, the weight of each cell, and least cosines by centroid and length."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least_cosine: float
+    least_cosines: np.ndarray
 
 
 def _counts(data: np.ndarray) -> np.ndarray:
@@ -58,6 +65,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _lengths(x: np.ndarray) -> np.ndarray:
+    """The length class of each text, by its number of letter pairs and triples."""
+    return np.minimum(np.log2(np.expm1(x).sum(axis=1) + 1.001).astype(np.int64), _LENGTHS - 1)
+
+
 def _cluster(x: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means that starts from texts far from each other."""
     centres = x[:1]
@@ -70,13 +82,67 @@ def _cluster(x: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _least_cosines(sample: DataFrame, languages: np.ndarray, sums: np.ndarray, weights: np.ndarray,
+                   floor: float) -> np.ndarray:
+    """What cosine a text needs, from the labelled texts and their beginnings of all lengths.
+
+    ``sums`` are the centroids before scaling.  Each text is taken out of its
+    own centroid first, as it would be closer to that than any new text.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast((languages, sums, weights))
+
+    def measure(batches):
+        languages, sums, weights = shared.value
+        centroids = _unit(sums)
+        for batch in batches:
+            near, lengths, cosines = [], [], []
+            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                data = text.encode()
+                sizes = [int(2 ** (i / 2)) for i in range(6, 2 * _LENGTHS) if 2 ** (i / 2) < len(data)]
+                x = _vectors(pa.array([data, *(data[:size] for size in sizes)], pa.binary()).view(pa.string()))
+                unit = _unit(x * weights)
+                own = np.flatnonzero(languages == language)
+                if not len(own):
+                    continue
+                others = centroids[own]
+                home = (others @ unit[0]).argmax()
+                rest = sums[own[home]] - unit[0]
+                others[home] = rest / np.linalg.norm(rest) if np.linalg.norm(rest) > 0.01 else 0
+                found = unit @ others.T
+                known = found.max(axis=1) > 0
+                near += own[found.argmax(axis=1)][known].tolist()
+                lengths += _lengths(x)[known].tolist()
+                cosines += found.max(axis=1)[known].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(near, pa.int32()), pa.array(lengths, pa.int32()),
+                                              pa.array(cosines, pa.float32())], names=["near", "length", "cosine"])
+            return_memory()
+
+    rows = sample.mapInArrow(measure, "near int, length int, cosine float").toPandas()
+    near, length, cosine = (rows[c].to_numpy() for c in ("near", "length", "cosine"))
+    least = np.full((len(languages), _LENGTHS), floor)
+    for size in range(_LENGTHS):
+        # Longer texts than any labelled one need what the longest need.
+        least[:, size] = least[:, max(size - 1, 0)]
+        together = length == size
+        if together.sum() < _LEAST_TEXTS:
+            continue
+        usual = np.quantile(cosine[together], 0.01)
+        for i in range(len(languages)):
+            alone = cosine[together & (near == i)]
+            # Centroids of nearly equal texts must not keep out other texts of their language.
+            own = min(usual, np.quantile(alone, 0.01)) if len(alone) >= _LEAST_TEXTS else usual
+            least[i, size] = max(floor, _MARGIN * own)
+    return least
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 500, centroids: int = 4,
                   least_cosine: float = 0.05) -> LanguageModel:
     """Learn centroids from ``doc_id, text, lang``.
 
     About ``per_language`` texts of each language are used, chosen by a hash
     of their id; that bounds what reaches the driver.  Rows without text or
-    language do not count.
+    language do not count.  Texts with a cosine under ``least_cosine`` are
+    rejected at any length, also where too few texts are labelled to learn more.
     """
     labelled = labelled.filter("lang is not null and text is not null and length(trim(text)) > 0")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -94,14 +160,21 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, centroids: int =
 
     rows = sorted(sample.mapInArrow(build, "lang string, cells binary").collect())
     if not rows:
-        return LanguageModel([], np.zeros((0, _CELLS), np.float32), np.ones(_CELLS, np.float32), least_cosine)
+        return LanguageModel([], np.zeros((0, _CELLS), np.float32), np.ones(_CELLS, np.float32),
+                             np.zeros((0, _LENGTHS)))
     names = np.array([r["lang"] for r in rows])
     x = np.stack([np.frombuffer(r["cells"], np.float16) for r in rows]).astype(np.float32)
     weights = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
     x = _unit(x * weights)
     parts = {n: _cluster(x[names == n], centroids) for n in sorted(set(names.tolist()))}
-    return LanguageModel([n for n, c in parts.items() for _ in c], np.vstack(list(parts.values())).astype(np.float32),
-                         weights, least_cosine)
+    languages = np.array([n for n, c in parts.items() for _ in c])
+    centres = np.vstack(list(parts.values())).astype(np.float32)
+    sums = np.zeros_like(centres)
+    for name in parts:
+        own = np.flatnonzero(languages == name)
+        members = x[names == name]
+        np.add.at(sums, own[(members @ centres[own].T).argmax(axis=1)], members)
+    return LanguageModel(languages.tolist(), centres, weights, _least_cosines(sample, languages, sums, weights, least_cosine))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -111,14 +184,15 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         names, scores, accepted = [], [], []
         for at in range(0, len(texts), 256):
             piece = texts.slice(at, 256)
-            x = _unit(_vectors(piece) * model.weights)
+            counts = _vectors(piece)
+            x = _unit(counts * model.weights)
             cosines = x @ model.centroids.T if model.languages else np.zeros((len(x), 1), np.float32)
             best = cosines.argmax(axis=1)
             near = np.clip(cosines[np.arange(len(x)), best], 0, 1).astype(np.float64)
             lettered = np.array([any(map(str.isalpha, t or "")) for t in piece.to_pylist()], bool) & bool(model.languages)
             names += [model.languages[i] if ok else UNKNOWN for i, ok in zip(best.tolist(), lettered.tolist())]
             scores.append(np.where(lettered, near, 0))
-            accepted.append(lettered & (near >= model.least_cosine))
+            accepted.append(lettered & (near >= model.least_cosines[best, _lengths(counts)] if model.languages else False))
         return_memory()
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64()),
@@ -133,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is looked at, in full.  ``score`` is the cosine to the nearest
     centroid, from 0 to 1.  A null text, or one without a letter, is ``und``
     with score 0.  ``accepted`` is false for those and for texts farther from
-    every centroid than the model allows.
+    every centroid than labelled texts of their length.
     """
     return docs.select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
