@@ -40,6 +40,21 @@ def test_skipped_elements_end_without_end_tags():
     assert main_text("<html><head><title>T</title><body><nav>Menu</nav><p>Real", None) == "Real"
 
 
+def test_each_template_of_a_host_has_its_own_wrapper(spark):
+    # Made-up pages of three templates, with ids of their own.
+    rows = []
+    for i in range(30):
+        body = [f'<article id="post-{i}" class="post post-{i}"><h1>Title {i}</h1><p>Story {i}</p><div class="legal">All rights</div>'
+                f'</article><article class="teaser"><p>Next {i}</p></article>',
+                f'<div class="top">Our shop</div><div class="text" id="t{i}"><p>Product {i}</p><p>Price {i}</p></div>',
+                f'<main id="m{i}"><p>Answer {i}</p></main><div class="list"><p>Question {i}</p></div>'][0 if i < 26 else i % 2 + 1]
+        rows.append((i, f"http://a.example.com/{i}", f"<html><body>{body}</body></html>"))
+    got = {r["page_id"]: r["text"] for r in
+           extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nStory {i}" if i < 26 else f"Answer {i}" if i % 2 else f"Product {i}\nPrice {i}"
+                   for i in range(30)}
+
+
 def test_wrapper_generalises_differences():
     made = infer_wrapper(["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li><li>d</li><li>e</li></ul><i>new</i><p>x</p>"])
     assert expression(made) == "<ul> (<li> # </li>)+ </ul> (<i> new </i>)? <p> x </p>"

@@ -1,11 +1,13 @@
 """Extract the main text of web pages with wrappers learned from each host.
 
-Pages of one host come from a few templates.  A wrapper is a regular expression
-without unions over page tokens: fixed tags and texts, text slots, optional
-groups and repeated groups.  It starts as one page of the host and is aligned
-with further ones; where they differ it is generalised.  The element that
-holds the wrapper's article slots then tells where the main text of every page
-of that host is.
+Pages of one host come from a few templates, told apart by the kinds of
+elements that divide a page.  A wrapper is a regular expression without unions
+over page tokens: fixed tags and texts, text slots, optional groups and
+repeated groups.  It starts as one page of a template and is aligned with
+further ones; where they differ it is generalised.  The element that holds the
+wrapper's article slots then tells where the main text of every page of that
+template is; the texts of elements in it without a slot are the same on every
+page and are left out.
 """
 
 from __future__ import annotations
@@ -49,7 +51,9 @@ ENDED = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, _LIMITS | {"dl"}), "dd": (
          "tr": ({"tr", "caption"}, _TABLES), **dict.fromkeys(_CELLS, (_CELLS, _TABLES | {"tr"})),
          **dict.fromkeys(_ROWS, (_ROWS | {"caption"}, _TABLES))}
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
-PAGES_PER_HOST = 8
+#: Elements that divide a page; which of them it has tells its template.
+DIVIDING = {"article", "aside", "body", "center", "div", "main", "section", "table", "td"}
+PAGES_PER_TEMPLATE = 8
 #: Longer runs without a repeated group are not aligned node by node; the wrapper then has either as a whole.
 MOST_COMPARED = 4_000_000
 _TOKEN = re.compile(
@@ -58,6 +62,36 @@ _TOKEN = re.compile(
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
+_DIVISION = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(" + "|".join(sorted(DIVIDING)) + r")(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+_CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+
+
+def template_of(page: str | None) -> str:
+    """The kinds of elements that divide a page, by name and classes.
+
+    Ids and classes with a digit often belong to one page only and do not
+    count, nor do adverts, menus and the like, which come and go.
+    """
+    kinds = set()
+    for _, name, rest in set(_DIVISION.findall(page or "")):
+        classes = " ".join(x.strip("\"'") for x in _CLASS.findall(rest)).lower()
+        if name and not _noise(name.lower(), classes):
+            kinds.add(".".join([name.lower(), *sorted({c for c in classes.split() if not re.search(r"\d", c)})]))
+    return " ".join(sorted(kinds))
+
+
+def shared_names(pages: list[str]) -> set[str]:
+    """Words in class and id names that more than one of the pages has, or that the only page has."""
+    seen = Counter(word for page in pages for word in {w for t in tokens(page) if isinstance(t, tuple) for w in t[1].split()})
+    return {word for word, times in seen.items() if times > 1 or len(pages) == 1}
+
+
+def _kind(name: str, names: str, known: set[str]) -> str:
+    return ".".join([name, *sorted(known.intersection(names.split()))]) if names else name
+
+
 def tokens(page: str):
     """Tags as ``(name, names in class and id, closes)`` and the texts between them, in page order."""
     at = 0
@@ -202,14 +236,13 @@ def _align(a: list, b: list) -> list:
 
 
 def infer_wrapper(pages: list[str]) -> list:
-    """The wrapper of some pages of one host."""
-    wrapper = None
+    """The wrapper of some pages of one template."""
+    wrapper, known = None, shared_names(pages)
     for page in pages:
         nodes = []
         for token in tokens(page):
             if isinstance(token, tuple):
-                nodes.append(("/" if token[2] else "") + token[0] + ("." + ".".join(sorted(token[1].split())) if token[1] else ""))
-                nodes[-1] = (nodes[-1],)
+                nodes.append((("/" if token[2] else "") + _kind(token[0], token[1], known),))
             elif words := " ".join(html.unescape(token).split()):
                 nodes.append(("text", words))
         nodes = _fold(nodes)
@@ -262,20 +295,49 @@ def article_element(wrapper: list) -> str:
     return max(sorted(fitting), key=fitting.get) if fitting else ""
 
 
-def main_text(page: str | None, element: str | None) -> str:
+def fixed_texts(wrapper: list) -> set[str]:
+    """Texts of dividing elements without a slot, each after its element; none if the wrapper has no slot."""
+    slots, fixed = set(), set()
+    path: list[str] = []
+
+    def walk(nodes, always):
+        for node in nodes:
+            if node[0] == "text":
+                if node[1] is None or not always:
+                    slots.update(path)
+                elif path:
+                    fixed.add((path[-1], node[1]))
+            elif node[0] in ("optional", "repeat"):
+                walk(node[1], False)
+            elif node[0][0] == "/":
+                names = [p.split(".")[0] for p in path]
+                if node[0][1:] in names:
+                    del path[len(names) - 1 - names[::-1].index(node[0][1:]):]
+            elif node[0].split(".")[0] in DIVIDING:
+                path.append(node[0])
+
+    walk(wrapper, True)
+    return {f"{element} {text}" for element, text in fixed if element not in slots} if slots else set()
+
+
+def main_text(page: str | None, element: str | None, known: set[str] | None = None, fixed: set[str] = frozenset()) -> str:
     """Blocks of the main text of a page, one to a line.
 
-    ``element`` is where the page's host keeps it; without it, or on a page
-    that lacks it, the text of the whole body counts.  Menus, forms, notices,
+    ``element`` is where the page's template keeps it; without it, or on a page
+    that lacks it, the text of the whole body counts.  Of class and id names
+    only the ``known`` words count, if given.  ``fixed`` texts are left out in their elements.  Menus, forms, notices,
     scripts and the like are left out wherever they stand.
     """
     if not page:
         return ""
     listed = list(tokens(page))
-    wanted, _, classes = (element or "").partition(".")
-    classes = classes.split(".") if classes else []
+    wanted = (element or "").partition(".")[0]
+
+    def kind(name, names):
+        return _kind(name, names, set(names.split()) if known is None else known)
+
     inside = [i for i, t in enumerate(listed) if isinstance(t, tuple) and not t[2] and t[0] == wanted
-              and sorted(t[1].split()) == classes] if wanted else []
+              and kind(t[0], t[1]) == element] if wanted else []
     blocks, words = [], []
 
     def close_block():
@@ -286,6 +348,12 @@ def main_text(page: str | None, element: str | None) -> str:
 
     elements = OpenElements()
     starts = set(inside)
+    divisions: dict[int, str] = {}
+
+    def is_fixed(text):
+        within = next((i for i in range(len(elements.names) - 1, -1, -1) if elements.names[i] in DIVIDING), None)
+        return within is not None and f"{divisions[within]} {' '.join(html.unescape(text).split())}" in fixed
+
     # How many elements are open outside the one that is read, and outside the one that is skipped.
     read, skipped = None if inside else -1, None
     for at, token in enumerate(listed):
@@ -303,7 +371,7 @@ def main_text(page: str | None, element: str | None) -> str:
             read = None
             close_block()
         if isinstance(token, str):
-            if read is not None and skipped is None:
+            if read is not None and skipped is None and not (fixed and is_fixed(token)):
                 words.append(token)
             continue
         name, marks, closes = token
@@ -318,29 +386,34 @@ def main_text(page: str | None, element: str | None) -> str:
             read, skipped = len(names), None
         elif read is not None and skipped is None and name not in VOID and _noise(name, marks):
             skipped = len(names)
+        if fixed and name in DIVIDING:
+            divisions[len(names)] = kind(name, marks)
         elements.open(name)
     close_block()
     return "\n".join(blocks)
 
 
-def learn_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """One wrapper per host: ``host, wrapper, element``.
+def learn_wrappers(pages: DataFrame, pages_per_template: int = PAGES_PER_TEMPLATE) -> DataFrame:
+    """One wrapper for each template of a host: ``host, template, wrapper, element, known, fixed``.
 
-    Takes ``page_id, host, html``.  A wrapper is inferred from at most
-    ``pages_per_host`` pages, chosen by a hash of their id, so a host of any
-    size costs the same.
+    Takes ``page_id, host, template, html``.  Every template that any page has
+    gets a wrapper.  It is inferred from at most ``pages_per_template`` pages,
+    chosen by a hash of their id, so a template of any size costs the same.
     """
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
+    order = Window.partitionBy("host", "template").orderBy(F.xxhash64("page_id"), "page_id")
     chosen = (pages.filter("html is not null").withColumn("at", F.row_number().over(order))
-              .filter(F.col("at") <= pages_per_host))
+              .filter(F.col("at") <= pages_per_template))
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer_wrapper(group.sort_values(["at"])["html"].tolist())
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [expression(wrapper)],
-                             "element": [article_element(wrapper)]})
+        listed = group.sort_values(["at"])["html"].tolist()
+        wrapper = infer_wrapper(listed)
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [group["template"].iloc[0]],
+                             "wrapper": [expression(wrapper)], "element": [article_element(wrapper)],
+                             "known": [" ".join(sorted(shared_names(listed)))],
+                             "fixed": ["\n".join(sorted(fixed_texts(wrapper)))]})
 
-    return chosen.select("host", "at", "html").groupBy("host").applyInPandas(
-        infer, "host string, wrapper string, element string")
+    return chosen.select("host", "template", "at", "html").groupBy("host", "template").applyInPandas(
+        infer, "host string, template long, wrapper string, element string, known string, fixed string")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -349,15 +422,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Takes ``page_id, url, html``.  Character references are decoded, white
     space inside a block becomes one space, and blocks are joined by line
     breaks in page order.  A null or empty page has an empty text; pages
-    without a host share one wrapper; unclosed elements run to the end of what
+    without a host share their wrappers; unclosed elements run to the end of what
     holds them.
     """
+    template = F.pandas_udf(lambda html: html.map(template_of).astype(object), "string")
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"),
                          host_of(F.col("url").cast("string")).alias("host"))
-    text = F.pandas_udf(lambda page, element: pd.Series([main_text(p, e) for p, e in zip(page, element)], dtype="object"),
-                        "string")
-    elements = learn_wrappers(pages).select("host", "element")
-    return (pages.join(elements, "host", "left").select("page_id", "url", text("html", "element").alias("text"))
+    pages = pages.withColumn("template", F.xxhash64(template("html")))
+
+    def read(html: pd.Series, element: pd.Series, known: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(p, e, set((k or "").split()), set((f or "").split("\n")) - {""})
+                          for p, e, k, f in zip(html, element, known, fixed)], dtype="object")
+
+    learned = learn_wrappers(pages).select("host", "template", "element", "known", "fixed")
+    return (pages.join(learned, ["host", "template"], "left")
+            .select("page_id", "url", F.pandas_udf(read, "string")("html", "element", "known", "fixed").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
