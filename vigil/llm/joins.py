@@ -1,0 +1,22 @@
+"""Joins that keep a frequent key from landing in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: A key is frequent if it has more than this share of all rows, so at most this many keys are.
+FREQUENT_KEYS = 1000
+
+
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of many rows with a table that has one row for each key and its number of rows, ``copies``.
+
+    The few keys with more than a thousandth of all rows are sent to every task,
+    so their rows stay where they are; all others meet by a shuffle.
+    """
+    total = table.agg(F.sum("copies")).first()[0] or 0
+    frequent = F.col("copies") * FREQUENT_KEYS > total
+    sent = F.broadcast(table.filter(frequent).drop("copies"))
+    rest = rows.join(sent.select(keys), keys, "left_anti").join(table.filter(~frequent).drop("copies"), keys)
+    return rows.join(sent, keys).unionByName(rest)
