@@ -138,3 +138,47 @@ def test_cross_validation_laws(spark, ctx):
     scores = [r["f1_macro"] for r in rows]
     assert all(0 <= s <= 1 for s in scores)
     assert min(scores) <= rows[0]["cv_mean"] <= max(scores)
+
+
+def test_training_rows_are_spread_over_tasks(ctx):
+    assert ctx.train.rdd.getNumPartitions() > 1
+
+
+def test_first_rounds_equal_a_shorter_fit(spark, prepared):
+    train, test = (prepared[0].filter(f"split = '{s}'") for s in ("train", "test"))
+    settings = {"max_depth": 3, "learning_rate": 0.1}
+    models = MD.fit_stopping_at("xgboost", train, FE.FEATURES, settings, [4, 9])
+    for rounds, model in models.items():
+        alone = MD.fit_model("xgboost", train, FE.FEATURES, {**settings, "n_estimators": rounds})
+        far = MD.score(model, test).alias("a").join(MD.score(alone, test).alias("b"), "report_id").select(
+            F.max(F.abs(F.col("a.p_mild") - F.col("b.p_mild"))), F.max(F.abs(F.col("a.p_severe") - F.col("b.p_severe")))).first()
+        assert max(far) < 1e-12
+    assert [len(st.trees) for st in models[4].stages[1:4]] == [4, 4, 4]
+
+
+def test_a_stopped_search_goes_on_where_it_was(spark, ctx, tmp_dir, monkeypatch):
+    folded = MO.S.stratified_folds(ctx.train, 3, "report_id", MD.LABEL, 42).cache()
+    candidates = [("logistic_regression", {"C": c, "max_iter": n}) for c in (0.1, 1.0) for n in (3, 50, 100)]
+    fits, fit = [], MD.fit_model
+
+    def counted(name, train, features, params, *more):
+        if len(fits) == limit:
+            raise RuntimeError("stopped")
+        fits.append(params)
+        return fit(name, train, features, params, *more)
+
+    monkeypatch.setattr(MD, "fit_model", counted)
+    ledger, limit = MO.Ledger(spark, f"{tmp_dir}/fits"), 5
+    with pytest.raises(RuntimeError):
+        MD.fold_scores(candidates, folded, 3, FE.FEATURES, 1, ledger)
+    kept = ledger.finished()
+    assert 0 < len(kept) < 18
+    limit = 100
+    rows = MD.fold_scores(candidates, folded, 3, FE.FEATURES, 2, ledger)
+    done = len(fits)
+    assert len(rows) == 18 and all(tuple(r.values())[4:] == kept[r["model_name"], r["params"], r["fold"]]
+                                   for r in rows if (r["model_name"], r["params"], r["fold"]) in kept)
+    # A limit that was not reached needs no fit of its own; a finished search needs none at all.
+    assert done < 18 and MD.fold_scores(candidates, folded, 3, FE.FEATURES, 2, ledger) == rows and len(fits) == done
+    plain = MD.score(fit("logistic_regression", folded.filter("fold <> 1"), FE.FEATURES, candidates[2][1]), folded.filter("fold = 1"))
+    assert [r["test_score"] for r in rows if r["candidate"] == 2 and r["fold"] == 1] == pytest.approx([_macro_f1(plain)])

@@ -1,31 +1,105 @@
-"""A default-settings model on the smallest tables: promotion, reload and scoring."""
-
-import json
+"""Training runs on the smallest tables: comparison, run log, promotion, reload and scoring."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.operators import metrics as M
+from vigil.operators import models as MD
+from vigil.plans import evaluation as EV
 from vigil.plans import modeling as MO
 from vigil.plans import reports as R
+from vigil.plans import store as ST
 from vigil.session import names_in
 
+GRIDS = {"logistic_regression": {"C": [0.1, 1.0], "max_iter": [50]},
+         "random_forest": {"n_estimators": [5], "max_depth": [3, 5]},
+         "xgboost": {"n_estimators": [2, 3], "max_depth": [2]}}
+
+
+@pytest.fixture(scope="module")
+def small_models():
+    """Default settings that fit in seconds; grids leave out what they do not search."""
+    patch = pytest.MonkeyPatch()
+    patch.setitem(MD.DEFAULT_PARAMS, "xgboost", {**MD.DEFAULT_PARAMS["xgboost"], "n_estimators": 3, "max_depth": 2})
+    patch.setitem(MD.DEFAULT_PARAMS, "random_forest", {**MD.DEFAULT_PARAMS["random_forest"], "n_estimators": 5})
+    yield
+    patch.undo()
+
 
 @pytest.fixture(scope="module")
-def trained(spark, small_dir):
-    return MO.promote_default_model(spark, small_dir, ("logistic_regression", "random_forest")).collect()
+def compared(spark, small_dir, small_models):
+    return MO.train_end_to_end(spark, small_dir, GRIDS).collect()
+
+
+def _job(spark, small_dir):
+    """Folder of the training job that wrote an evaluation."""
+    jobs = f"{ST.model_store(spark, small_dir)}/jobs"
+    return [f"{jobs}/{n}" for n in names_in(spark, jobs) if "evaluation" in names_in(spark, f"{jobs}/{n}")][0]
+
+
+def test_comparison_agrees_with_the_stored_predictions(spark, small_dir, compared):
+    assert [r["model_name"] for r in compared if r["is_best"]] == [M.pick_best(
+        spark.createDataFrame(compared)).first()["model_name"]]
+    job = _job(spark, small_dir)
+    again = {r["model_name"]: r for r in M.summary_metrics(spark.read.parquet(f"{job}/test_scores"), ["model_name"]).collect()}
+    for row in compared:
+        assert all(row[c] == again[row["model_name"]][c] for c in ("f1_macro", "f1_weighted", "f1_mild", "recall_macro"))
+        assert all(0 <= v <= 1 for v in row if isinstance(v, float))
+
+
+def test_every_table_is_written(spark, small_dir, compared):
+    job = _job(spark, small_dir)
+    def read(name):
+        return spark.read.option("header", True).csv(f"{job}/{name}")
+    assert {r["model_name"] for r in read("model_comparison").collect()} == set(MD.MODEL_NAMES)
+    assert {n: read(f"tuning/{n}").count() for n in MD.MODEL_NAMES} == {n: 2 for n in MD.MODEL_NAMES}
+    assert read("confusion_matrices").count() == 27 and read("feature_importance").count() == 20
+    assert read("evaluation/abstain_sweep").count() == 6
+    assert spark.read.parquet(f"{job}/reports").count() == R.build_reports(spark, small_dir).count()
 
 
-def test_reloaded_model_repeats_its_test_predictions(spark, small_dir, trained):
-    best = [r["model_name"] for r in trained if r["is_best"]][0]
-    store = MO.model_store(spark, small_dir)
-    run = names_in(spark, f"{store}/default_scores")[0]
-    before = spark.read.parquet(f"{store}/default_scores/{run}").filter(F.col("model_name") == best)
+def test_production_model_repeats_its_test_predictions(spark, small_dir, compared):
+    best = [r["model_name"] for r in compared if r["is_best"]][0]
+    before = spark.read.parquet(f"{_job(spark, small_dir)}/test_scores").filter(F.col("model_name") == best)
     after = MO.save_load_model(spark, small_dir)
     same = before.alias("a").join(after.alias("b"), "report_id").filter(
         (F.col("a.prediction") == F.col("b.prediction")) & (F.abs(F.col("a.p_mild") - F.col("b.p_mild")) < 1e-12))
     assert same.count() == after.count() == before.count() > 0
-    meta = json.loads(spark.read.text(f"{store}/production/meta").first()[0])
-    assert meta["model_name"] == best and len(meta["features"]) == 10
+
+
+def test_each_training_adds_its_runs(spark, small_dir, compared):
+    first = {r["run_name"]: r for r in MO.log_runs(spark, small_dir).collect()}
+    for row in compared:
+        wanted = {c: v for c, v in row.asDict().items() if isinstance(v, float)}
+        assert first[row["model_name"]]["metrics"] == wanted
+    assert first["xgboost"]["params"]["min_child_weight"] == "5"
+    again = MO.train_and_compare(spark, small_dir, GRIDS).collect()
+    runs = spark.read.parquet(f"{ST.model_store(spark, small_dir)}/runs")
+    assert runs.count() == 6 and {r["run_name"] for r in runs.collect()} == set(MD.MODEL_NAMES)
+    assert {r["run_name"]: r["metrics"]["f1_macro"] for r in MO.log_runs(spark, small_dir).collect()} == {
+        r["model_name"]: r["f1_macro"] for r in again}
+
+
+def test_reload_checks_the_statistics(spark, small_dir, compared):
+    record = ST.last_record(spark, f"{ST.model_store(spark, small_dir)}/saved/logistic_regression")
+    assert len(record["features"]) == 10 and set(record["scaling"]) == set(record["features"])
+    ST.load_model(record)
+    for name, value in (("dose_threshold", -1.0), ("scaling", {}), ("model_name", "other"), ("features", [])):
+        with pytest.raises(ValueError, match=name):
+            ST.load_model({**record, name: value})
+
+
+def test_best_stored_scores_promote_a_trained_model(spark, small_dir, compared):
+    best = EV.pick_best_model(spark, small_dir).first()["model_name"]
+    assert ST.last_record(spark, f"{ST.model_store(spark, small_dir)}/production")["model_name"] == best
+
+
+def test_changed_tables_get_a_new_store(spark, tmp_dir):
+    spark.range(3).write.parquet(f"{tmp_dir}/demo_raw.parquet")
+    before = ST.model_store(spark, tmp_dir)
+    assert ST.model_store(spark, tmp_dir) == before
+    spark.range(4).write.mode("append").parquet(f"{tmp_dir}/demo_raw.parquet")
+    assert ST.model_store(spark, tmp_dir) != before
 
 
 def test_a_result_outlives_the_next_training(spark, small_dir):
@@ -35,14 +109,23 @@ def test_a_result_outlives_the_next_training(spark, small_dir):
     assert first.count() == count > 0
 
 
-def test_batch_scores_every_report(spark, small_dir, trained):
-    out = MO.score_reports_batch(spark, small_dir)
-    assert out.count() == R.build_reports(spark, small_dir).count()
+def test_batch_scores_every_report(spark, small_dir, compared, tmp_dir):
+    out = MO.score_reports_batch(spark, small_dir, f"{tmp_dir}/scores")
+    assert out.count() == R.build_reports(spark, small_dir).count() == spark.read.parquet(f"{tmp_dir}/scores").count()
     s = out.select(F.max(F.abs(F.col("prob_mild") + F.col("prob_moderate") + F.col("prob_severe") - 1)))
     assert s.first()[0] <= 2e-4
 
 
-def test_notes_are_scored(spark, small_dir, trained):
+def test_notes_are_scored(spark, small_dir, compared):
     out = MO.score_notes(spark, small_dir)
     assert out.filter(F.col("prediction").isNull()).count() == 0
     assert out.count() == out.select("note_id").distinct().count() > 0
+
+
+def test_absent_features_count_as_zero(spark, small_dir, compared):
+    model, _ = MO.production_model(spark, small_dir)
+    rows = MO.PR.split_reports(spark, small_dir)
+    with_zero = rows.withColumn("has_comorbidity", F.lit(0)).withColumn("symptom_count", F.lit(0))
+    a = MO.score_with(model, rows.drop("has_comorbidity", "symptom_count"), ["report_id"])
+    b = MO.score_with(model, with_zero, ["report_id"])
+    assert a.count() > 0 and a.exceptAll(b).count() == 0

@@ -108,9 +108,14 @@ def balanced_class_weights(df: DataFrame, cls: str = "severity_encoded") -> Data
 
 
 def with_class_weights(df: DataFrame, cls: str = "severity_encoded", col: str = "weight") -> DataFrame:
-    """Attach each row's balanced class weight ."""
-    w = balanced_class_weights(df, cls).select(cls, F.col("weight").alias(col))
-    return df.join(w, cls)
+    """Attach each row's balanced class weight; rows without a class are dropped.
+
+    The weights (one for each class) are put into the plan, so no row moves.
+    """
+    weights = {r[cls]: r["weight"] for r in balanced_class_weights(df, cls).collect() if r[cls] is not None}
+    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None)
+    weight = F.element_at(known, F.col(cls)) if weights else known.cast("double")
+    return df.filter(F.col(cls).isNotNull()).withColumn(col, weight)
 
 
 # ---------------------------------------------------------------------------

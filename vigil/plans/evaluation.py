@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import metrics as M
+from vigil.plans.store import model_store, promote
 from vigil.session import materialize, work_dir
 from vigil.sources.extracts import read_table
 
@@ -68,10 +69,16 @@ def review_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pick_best_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The best model by rounded macro F1; the comparison of all models is written as a table."""
-    summary = M.summary_metrics(scored_table(spark, folder), BY)
+    """The best model by rounded macro F1; the comparison of all models is written as a table.
+
+    It becomes the production model if a model of that name was trained from these extracts.
+    """
+    summary = materialize(M.summary_metrics(scored_table(spark, folder), BY))
     write_tables({"model_comparison": summary}, f"{work_dir(spark, 'vigil-evaluation')}/{uuid.uuid4().hex}")
-    return M.pick_best(summary).select("model_name", "f1_macro")
+    best = M.pick_best(summary).select("model_name", "f1_macro")
+    for row in best.collect():
+        promote(spark, model_store(spark, folder), row["model_name"])
+    return best
 
 
 def evaluation_tables(scored: DataFrame, by: list[str] = BY) -> dict[str, DataFrame]:

@@ -10,9 +10,7 @@ tables and the run log live under a model store folder per input folder.
 from __future__ import annotations
 
 import ast
-import json
-import logging
-import os
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,24 +27,28 @@ from vigil.operators import metrics as M
 from vigil.operators import models as MD
 from vigil.operators import sampling as S
 from vigil.plans import preparation as PR
-from vigil.session import folder_key, path_exists, work_dir
+from vigil.plans.store import Ledger, last_record, load_model, model_store, promote, save_model
+from vigil.session import materialize, path_exists, work_dir
 from vigil.sources.extracts import read_table
 
-log = logging.getLogger(__name__)
-
 EXPERIMENT = "severity-classification"
 SELECT_TOP_K = 12
 SELECT_KEEP = 10
 CV_FOLDS = 5
 TUNE_FOLDS = 3
+CONCURRENT_FITS = 5
 
 
 @dataclass
 class Context:
-    """A prepared training context: the stored feature table and its statistics."""
+    """A prepared training context: the stored feature table and its statistics.
+
+    ``store`` is shared by all jobs on the same extracts, ``run`` is this job's own folder.
+    """
     prepared: DataFrame
     featurizer: FE.ReportFeaturizerModel
     store: str
+    run: str
 
     @property
     def train(self) -> DataFrame:
@@ -57,18 +59,16 @@ class Context:
         return self.prepared.filter(F.col("split") == "test")
 
 
-def model_store(spark: SparkSession, folder: str) -> str:
-    """Folder holding the models and result tables trained from ``folder``."""
-    return f"{work_dir(spark, 'vigil-models')}/{folder_key(spark, folder)}"
-
-
 def context(spark: SparkSession, folder: str) -> Context:
-    """Build, split and prepare the reports once, and store the prepared table."""
+    """Build, split and prepare the reports once, and store the prepared table.
+
+    It is stored in as many files as tasks can run, or fits would read it in one task.
+    """
     store = model_store(spark, folder)
+    run = f"{store}/jobs/{uuid.uuid4().hex}"
     prepared, featurizer = FE.prepare_features(PR.split_reports(spark, folder))
-    path = f"{store}/prepared/{uuid.uuid4().hex}"
-    prepared.write.parquet(path)
-    return Context(spark.read.parquet(path), featurizer, store)
+    prepared.repartition(spark.sparkContext.defaultParallelism, "report_id").write.parquet(f"{run}/prepared")
+    return Context(spark.read.parquet(f"{run}/prepared"), featurizer, store, run)
 
 
 # ---------------------------------------------------------------------------
@@ -121,26 +121,27 @@ def parse_params(text: str) -> dict:
     return ast.literal_eval(text)
 
 
+def ledger(ctx: Context, k: int, features: list[str]) -> Ledger:
+    """Finished fits on the same reports, folds and features."""
+    key = hashlib.md5(repr((k, features, PR.SEED)).encode()).hexdigest()[:12]
+    return Ledger(ctx.prepared.sparkSession, f"{ctx.store}/fits/{key}")
+
+
 def search(ctx: Context, name: str, grid: dict, features: list[str],
            parallelism: int | None = None) -> DataFrame:
     """Three-fold search of one model's grid; one row per candidate and fold.
 
     Fits are submitted from up to ``parallelism`` driver threads (default: the
-    cluster's default parallelism), so many small fits share the executors.
+    cluster's default parallelism), so many small fits share the executors.  A
+    search that was stopped goes on where it was.
     """
     parallelism = parallelism or max(4, ctx.prepared.sparkSession.sparkContext.defaultParallelism)
-    folded = S.stratified_folds(ctx.train, TUNE_FOLDS, "report_id", MD.LABEL, PR.SEED)
-    folded = folded.persist()
-    try:
-        rows = MD.fold_scores([(name, c) for c in MD.grid_candidates(grid)], folded, TUNE_FOLDS,
-                              features, balanced=True, parallelism=parallelism)
-    finally:
-        folded.unpersist()
+    folded = materialize(S.stratified_folds(ctx.train, TUNE_FOLDS, "report_id", MD.LABEL, PR.SEED))
+    rows = MD.fold_scores([(name, c) for c in MD.grid_candidates(grid)], folded, TUNE_FOLDS, features,
+                          parallelism, ledger(ctx, TUNE_FOLDS, features))
     schema = ("model_name string, candidate int, params string, fold int, test_score double, "
               "fit_time double, score_time double")
-    return ctx.prepared.sparkSession.createDataFrame(
-        [(r["model_name"], r["candidate"], r["params"], r["fold"], r["test_score"], r["fit_time"],
-          r["score_time"]) for r in rows], schema)
+    return ctx.prepared.sparkSession.createDataFrame([tuple(r.values()) for r in rows], schema)
 
 
 def tune(ctx: Context, name: str, features: list[str], grid: dict | None = None) -> tuple[dict, float, DataFrame]:
@@ -150,8 +151,8 @@ def tune(ctx: Context, name: str, features: list[str], grid: dict | None = None)
     best = MD.best_candidate(ranked).first()
     params = parse_params(best["params"])
     params.update(MD.TUNED_OVERRIDES.get(name, {}))
-    ranked.orderBy("rank_test_score", "candidate").coalesce(1).write.mode("overwrite") \
-        .option("header", True).csv(os.path.join(ctx.store, "tuning", name))
+    ranked.orderBy("rank_test_score", "candidate").coalesce(1).write \
+        .option("header", True).csv(f"{ctx.run}/tuning/{name}")
     return params, float(best["mean_test_score"]), scores
 
 
@@ -159,28 +160,23 @@ def tune(ctx: Context, name: str, features: list[str], grid: dict | None = None)
 # Fit, score and compare.
 # ---------------------------------------------------------------------------
 
-def fit_and_score(ctx: Context, name: str, features: list[str], params: dict | None = None,
-                  save: bool = True) -> tuple[PipelineModel, DataFrame]:
+def fit_and_score(ctx: Context, name: str, features: list[str],
+                  params: dict | None = None) -> tuple[PipelineModel, DataFrame, dict]:
+    """A fitted and saved model, the scored test rows, and the model's record."""
     model = MD.fit_model(name, ctx.train, features, params)
-    if save:
-        model.write().overwrite().save(os.path.join(ctx.store, "models", name))
-    return model, MD.score(model, ctx.test)
+    record = save_model(ctx.prepared.sparkSession, ctx.store, PipelineModel(stages=[ctx.featurizer, *model.stages]))
+    return model, MD.score(model, ctx.test), record
 
 
 def cross_validate_models(ctx: Context, features: list[str], params: dict[str, dict] | None = None,
                           names: list[str] = MD.MODEL_NAMES) -> DataFrame:
-    """Five-fold macro F1 per model and fold, with mean and population std."""
-    folded = S.stratified_folds(ctx.train, CV_FOLDS, "report_id", MD.LABEL, PR.SEED).persist()
-    try:
-        # Boosting fits already run three class models at once and contend badly
-        # with each other, so their folds run one after another; the others overlap.
-        rows = []
-        for group, par in (([n for n in names if n != "xgboost"], 3), ([n for n in names if n == "xgboost"], 1)):
-            if group:
-                cands = [(n, (params or {}).get(n, {})) for n in group]
-                rows += MD.fold_scores(cands, folded, CV_FOLDS, features, balanced=True, parallelism=par)
-    finally:
-        folded.unpersist()
+    """Five-fold macro F1 per model and fold, with mean and population std.
+
+    A run that was stopped goes on where it was.
+    """
+    folded = materialize(S.stratified_folds(ctx.train, CV_FOLDS, "report_id", MD.LABEL, PR.SEED))
+    rows = MD.fold_scores([(n, (params or {}).get(n, {})) for n in names], folded, CV_FOLDS, features,
+                          CONCURRENT_FITS, ledger(ctx, CV_FOLDS, features))
     spark = ctx.prepared.sparkSession
     df = spark.createDataFrame([(r["model_name"], r["fold"], r["test_score"]) for r in rows],
                                "model_name string, fold int, f1_macro double")
@@ -189,21 +185,18 @@ def cross_validate_models(ctx: Context, features: list[str], params: dict[str, d
     return df.join(stats, "model_name")
 
 
-def compare(ctx: Context, features: list[str], params: dict[str, dict],
-            write: bool = True) -> tuple[DataFrame, dict[str, PipelineModel], DataFrame]:
-    """Fit every model, score the test rows, and build the comparison table."""
+def compare(ctx: Context, features: list[str], params: dict[str, dict]) -> tuple[DataFrame, DataFrame]:
+    """Fit every model, score the test rows, write the comparison and promote the best model.
+
+    Returns the comparison and the scored test rows.
+    """
     spark = ctx.prepared.sparkSession
     with ThreadPoolExecutor(max_workers=3) as pool:
         fitted = dict(zip(MD.MODEL_NAMES, pool.map(
-            lambda n: fit_and_score(ctx, n, features, params.get(n), save=write), MD.MODEL_NAMES)))
-    models = {n: m for n, (m, _) in fitted.items()}
-    scored = None
-    for n, (_, s) in fitted.items():
-        part = MD.scored_for_metrics(s, n)
-        scored = part if scored is None else scored.unionByName(part)
-    scored_path = os.path.join(ctx.store, "test_scores")
-    scored.write.mode("overwrite").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
+            lambda n: fit_and_score(ctx, n, features, params.get(n)), MD.MODEL_NAMES)))
+    for n, (_, part, _) in fitted.items():
+        MD.scored_for_metrics(part, n).write.mode("append").parquet(f"{ctx.run}/test_scores")
+    scored = spark.read.parquet(f"{ctx.run}/test_scores")
     summary = M.summary_metrics(scored, ["model_name"])
     auc = M.roc_auc(scored, ["model_name"]).select("model_name", F.bround("auc_macro", 4).alias("auc_roc"))
     cv = cross_validate_models(ctx, features, params)
@@ -215,62 +208,33 @@ def compare(ctx: Context, features: list[str], params: dict[str, dict],
     cols = ["model_name", "f1_macro", "f1_weighted", "precision_macro", "recall_macro", "f1_mild",
             "f1_moderate", "f1_severe", "cv_f1_mean", "cv_f1_std", "auc_roc", "is_best"]
     table = spark.createDataFrame(table.select(*cols).collect(), table.select(*cols).schema)
-    if write:
-        table.coalesce(1).write.mode("overwrite").option("header", True) \
-            .csv(os.path.join(ctx.store, "model_comparison"))
-        M.confusion_matrix(scored, ["model_name"]).coalesce(1).write.mode("overwrite") \
-            .option("header", True).csv(os.path.join(ctx.store, "confusion_matrices"))
-        importance_rows = [(n, f, v) for n in ("random_forest", "xgboost")
-                           for f, v in MD.feature_importance(models[n], features)]
-        MD.importance_table(spark, importance_rows, features).coalesce(1).write.mode("overwrite") \
-            .option("header", True).csv(os.path.join(ctx.store, "feature_importance"))
-        append_runs(spark, ctx.store, table, params, models)
-    return table, models, scored
-
-
-def append_runs(spark: SparkSession, store: str, table: DataFrame, params: dict[str, dict],
-                models: dict[str, PipelineModel]) -> DataFrame:
+    importance = [(n, f, v) for n in ("random_forest", "xgboost") for f, v in MD.feature_importance(fitted[n][0], features)]
+    for name, result in (("model_comparison", table), ("confusion_matrices", M.confusion_matrix(scored, ["model_name"])),
+                         ("feature_importance", MD.importance_table(spark, importance, features))):
+        result.coalesce(1).write.option("header", True).csv(f"{ctx.run}/{name}")
+    append_runs(ctx, table, params, {n: record["path"] for n, (_, _, record) in fitted.items()})
+    promote(spark, ctx.store, best)
+    return table, scored
+
+
+def append_runs(ctx: Context, table: DataFrame, params: dict[str, dict], paths: dict[str, str]) -> None:
     """Append one run record per model to the runs table (never rewriting old runs)."""
-    runs = []
+    spark, runs = ctx.prepared.sparkSession, []
     metric_cols = [c for c in table.columns if c not in ("model_name", "is_best")]
     for row in table.collect():
         name = row["model_name"]
-        p = dict(MD.DEFAULT_PARAMS[name])
-        p.update(params.get(name) or {})
+        used = {**MD.DEFAULT_PARAMS[name], **(params.get(name) or {})}
         metrics = {c: float(row[c]) for c in metric_cols if row[c] is not None}
-        artifacts = [os.path.join(store, "models", name), os.path.join(store, "confusion_matrices"),
-                     os.path.join(store, "feature_importance")]
-        runs.append((EXPERIMENT, name, {k: str(v) for k, v in p.items()}, metrics, artifacts))
+        artifacts = [paths[name], f"{ctx.run}/confusion_matrices", f"{ctx.run}/feature_importance"]
+        runs.append((EXPERIMENT, name, {k: str(v) for k, v in used.items()}, metrics, artifacts))
     schema = T.StructType([
         T.StructField("experiment", T.StringType()), T.StructField("run_name", T.StringType()),
         T.StructField("params", T.MapType(T.StringType(), T.StringType())),
         T.StructField("metrics", T.MapType(T.StringType(), T.DoubleType())),
         T.StructField("artifacts", T.ArrayType(T.StringType())),
     ])
-    df = spark.createDataFrame(runs, schema).withColumn("logged_at", F.current_timestamp())
-    df.write.mode("append").parquet(os.path.join(store, "runs"))
-    return df.drop("logged_at")
-
-
-def production_bundle(ctx: Context, model: PipelineModel) -> PipelineModel:
-    """Featurizer, model stages and scoring stage as one persistable pipeline."""
-    return PipelineModel(stages=[ctx.featurizer, *model.stages])
-
-
-def save_production(ctx: Context, model: PipelineModel, features: list[str]) -> str:
-    path = os.path.join(ctx.store, "production")
-    production_bundle(ctx, model).write().overwrite().save(os.path.join(path, "model"))
-    meta = {"model_name": MD.model_name_of(model), "features": features,
-            "medians": ctx.featurizer.medians()}
-    ctx.prepared.sparkSession.createDataFrame([(json.dumps(meta),)], "meta string") \
-        .coalesce(1).write.mode("overwrite").text(os.path.join(path, "meta"))
-    return path
-
-
-def load_production(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    model = PipelineModel.load(os.path.join(path, "model"))
-    meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
-    return model, meta
+    spark.createDataFrame(runs, schema).withColumn("logged_at", F.current_timestamp()).coalesce(1) \
+        .write.mode("append").parquet(f"{ctx.store}/runs")
 
 
 # ---------------------------------------------------------------------------
@@ -279,7 +243,7 @@ def load_production(spark: SparkSession, path: str) -> tuple[PipelineModel, dict
 
 def _test_predictions(ctx: Context, name: str, features: list[str] | None = None) -> DataFrame:
     features = features or selected_features(ctx)
-    _, scored = fit_and_score(ctx, name, features)
+    _, scored, _ = fit_and_score(ctx, name, features)
     return scored.select("report_id", "prediction", *M.PROB_COLS)
 
 
@@ -367,9 +331,7 @@ def train_and_compare(spark: SparkSession, folder: str, grids: dict[str, dict] |
     """
     ctx = context(spark, folder)
     features = selected_features(ctx)
-    table, models, _ = compare(ctx, features, _tuned(ctx, features, grids))
-    save_production(ctx, models[table.filter("is_best").first()["model_name"]], features)
-    return table
+    return compare(ctx, features, _tuned(ctx, features, grids))[0]
 
 
 def train_end_to_end(spark: SparkSession, folder: str, grids: dict[str, dict] | None = None) -> DataFrame:
@@ -378,12 +340,10 @@ def train_end_to_end(spark: SparkSession, folder: str, grids: dict[str, dict] |
     from vigil.plans.reports import build_reports
 
     ctx = context(spark, folder)
-    build_reports(spark, folder, f"{ctx.store}/reports/{uuid.uuid4().hex}")
+    build_reports(spark, folder, f"{ctx.run}/reports")
     features = selected_features(ctx)
-    table, models, scored = compare(ctx, features, _tuned(ctx, features, grids))
-    best = table.filter("is_best").first()["model_name"]
-    save_production(ctx, models[best], features)
-    write_tables(evaluate_scored(scored, best), os.path.join(ctx.store, "evaluation"))
+    table, scored = compare(ctx, features, _tuned(ctx, features, grids))
+    write_tables(evaluate_scored(scored, table.filter("is_best").first()["model_name"]), f"{ctx.run}/evaluation")
     return table
 
 
@@ -395,61 +355,59 @@ def promote_default_model(spark: SparkSession, folder: str, names: tuple[str, ..
     """
     ctx = context(spark, folder)
     features = selected_features(ctx)
-    fitted = {n: fit_and_score(ctx, n, features) for n in names}
-    path = f"{ctx.store}/default_scores/{uuid.uuid4().hex}"
-    for name, (_, scored) in fitted.items():
-        MD.scored_for_metrics(scored, name).write.mode("append").parquet(path)
-    table = M.summary_metrics(spark.read.parquet(path), ["model_name"])
+    for name in names:
+        MD.scored_for_metrics(fit_and_score(ctx, name, features)[1], name).write.mode("append").parquet(f"{ctx.run}/test_scores")
+    table = M.summary_metrics(spark.read.parquet(f"{ctx.run}/test_scores"), ["model_name"])
     best = M.pick_best(table).first()["model_name"]
-    save_production(ctx, fitted[best][0], features)
+    promote(spark, ctx.store, best)
     return table.withColumn("is_best", F.col("model_name") == best)
 
 
-def ensure_production(spark: SparkSession, folder: str) -> str:
-    """Path of the production model of ``folder``; one with default settings is trained if there is none."""
-    path = f"{model_store(spark, folder)}/production"
-    if not path_exists(spark, f"{path}/meta/_SUCCESS"):
+def production_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict]:
+    """The production model and its record; one with default settings is trained if there is none."""
+    place = f"{model_store(spark, folder)}/production"
+    if last_record(spark, place) is None:
         promote_default_model(spark, folder)
-    return path
+    record = last_record(spark, place)
+    return load_model(record), record
+
+
+def score_with(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Prepare and score rows with a saved model; features that they lack count as 0."""
+    prepared = FE.align_features(model.stages[0].transform(rows), MD.feature_list_of(model))
+    return MD.score(PipelineModel(stages=model.stages[1:]), prepared, keep)
 
 
 def score_reports_batch(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Production-model predictions for every labelled report (model loaded once)."""
+    """Production-model predictions for every labelled report.
+
+    The predictions are written to ``out_path``, or to a new folder under the shared one.
+    """
     from vigil.plans.reports import reports_from_folder
 
-    model, meta = load_production(spark, ensure_production(spark, folder))
-    reports = reports_from_folder(spark, folder)
-    scored = model.transform(reports)
-    out = M.predict_with_confidence(scored, ["report_id"]).select(
+    model, _ = production_model(spark, folder)
+    scored = score_with(model, reports_from_folder(spark, folder), ["report_id"])
+    out_path = out_path or f"{work_dir(spark, 'vigil-predictions')}/{uuid.uuid4().hex}"
+    M.predict_with_confidence(scored, ["report_id"]).select(
         "report_id", "prediction_encoded", "prediction_label", "confidence", "prob_mild",
-        "prob_moderate", "prob_severe", "needs_review")
-    if out_path:
-        out.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+        "prob_moderate", "prob_severe", "needs_review").write.parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the saved production bundle and score the test reports with it.
+    """Score the test reports with the reloaded production model.
 
-    Checks that the stored feature list, name and medians equal the saved ones.
+    Loading checks that the name, feature list, medians, dose threshold and
+    scaling statistics equal the saved ones.
     """
-    path = ensure_production(spark, folder)
-    model, meta = load_production(spark, path)
-    featurizer = model.stages[0]
-    if featurizer.medians() != meta["medians"]:
-        raise ValueError("reloaded statistics differ from the saved ones")
-    if MD.feature_list_of(PipelineModel(stages=model.stages[1:])) != meta["features"]:
-        raise ValueError("reloaded feature list differs from the saved one")
+    model, _ = production_model(spark, folder)
     test = PR.split_reports(spark, folder).filter(F.col("split") == "test")
-    return MD.score(model, test, ["report_id"]).select(
-        "report_id", "prediction", *M.PROB_COLS)
+    return score_with(model, test, ["report_id"]).select("report_id", "prediction", *M.PROB_COLS)
 
 
 def log_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs recorded by the latest comparison (trained first if needed)."""
-    store = model_store(spark, folder)
-    path = os.path.join(store, "runs")
+    path = f"{model_store(spark, folder)}/runs"
     if not path_exists(spark, path):
         train_and_compare(spark, folder)
     runs = spark.read.parquet(path)
@@ -468,7 +426,7 @@ def score_notes(spark: SparkSession, folder: str, threshold: float = M.REVIEW_TH
     """
     from vigil.operators.notes import notes_to_fields
 
-    model, meta = load_production(spark, ensure_production(spark, folder))
+    model, _ = production_model(spark, folder)
     fields = notes_to_fields(read_table(spark, folder, "clinical_notes"),
                              read_table(spark, folder, "llm_replies"))
     rows = fields.select(
@@ -476,7 +434,7 @@ def score_notes(spark: SparkSession, folder: str, threshold: float = M.REVIEW_TH
         "route", "num_concomitant_drugs", "symptom_count", "has_comorbidity", "has_prior_reaction",
         F.struct(*[F.col(c) for c in fields.columns if c not in ("note_id", "source")])
         .alias("extracted_fields"))
-    scored = MD.score(model, rows, ["note_id", "extracted_fields"])
+    scored = score_with(model, rows, ["note_id", "extracted_fields"])
     conf = F.greatest(*[F.col(c) for c in M.PROB_COLS])
     return scored.select(
         "note_id", M.label_name("prediction").alias("prediction"),

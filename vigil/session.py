@@ -93,3 +93,15 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def contents_key(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for what is stored at some paths; it changes when a file there does."""
+    seen = []
+    for path in paths:
+        system, where = _located(spark, path)
+        files = system.listFiles(where, True) if system.exists(where) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:12]
