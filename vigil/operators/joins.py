@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 FREQUENT_KEYS = 1000
 
 
-def join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join of many rows with a table that has one row for each key and its number of rows, ``copies``.
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of many rows with a table that has one row for each key and its number of rows, ``copies``.
 
     The few keys with more than a thousandth of all rows are sent to every task,
     so their rows stay where they are; all others meet by a shuffle.
@@ -18,5 +18,6 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
     total = table.agg(F.sum("copies")).first()[0] or 0
     frequent = F.col("copies") * FREQUENT_KEYS > total
     sent = F.broadcast(table.filter(frequent).drop("copies"))
-    rest = rows.join(sent.select(keys), keys, "left_anti").join(table.filter(~frequent).drop("copies"), keys)
+    rest = rows.join(sent.select(keys), keys, "left_anti").join(
+        table.filter(~frequent).drop("copies"), keys, how)
     return rows.join(sent, keys).unionByName(rest)
