@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vigil.llm.components import components
 from vigil.llm.hosts import judge_pages
 from vigil.llm.nearest import nearest_vectors
-from vigil.llm.wrappers import extract_main_text, infer_wrapper, expression, main_text
+from vigil.llm import wrappers
+from vigil.llm.wrappers import common_places, extract_main_text, infer_wrapper, expression, main_text
 
 PAGE = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
         "<div class='post'><h2>{0}</h2><p>First &amp; <b>{1}</b><br>line.<p>Second\n  block</div>"
@@ -55,6 +57,36 @@ def test_each_template_of_a_host_has_its_own_wrapper(spark):
                    for i in range(30)}
 
 
+@pytest.mark.parametrize("sent", [32 << 20, -1])
+def test_a_shared_article_is_no_boilerplate(spark, monkeypatch, sent):
+    # Made-up pages: the same article with other adverts and titles, and articles in two kinds of elements.
+    monkeypatch.setattr(wrappers, "SENT_BYTES", sent)
+    rows = [(i, "http://a.example/", f'<body><article><div class="ad">Buy {i}</div><p>One story that all pages tell</p></article>')
+            for i in range(4)]
+    rows += [(10 + i, "http://b.example/", f'<body><article><h1>No {i}</h1><div class="text"><p>One story that all tell</p></div></article>')
+             for i in range(4)]
+    rows += [(20 + i, "http://c.example/", f'<body><article class="lead"><p>First {i}</article><article class="rest"><p>Then {i}</article>')
+             for i in range(4)]
+    got = {r["page_id"]: r["text"] for r in
+           extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(4):
+        assert got[i] == "One story that all pages tell" and got[10 + i] == f"No {i}\nOne story that all tell"
+        assert got[20 + i] == f"First {i}\nThen {i}"
+
+
+def test_longest_common_places():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        x, y = (rng.integers(0, 4, rng.integers(0, 12)).tolist() for _ in range(2))
+        best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for i, a in enumerate(x):
+            for j, b in enumerate(y):
+                best[i + 1][j + 1] = best[i][j] + 1 if a == b else max(best[i][j + 1], best[i + 1][j])
+        found = common_places(x, y)
+        assert len(found) == best[-1][-1] and all(x[i] == y[j] for i, j in found)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(found, found[1:]))
+
+
 def test_wrapper_generalises_differences():
     made = infer_wrapper(["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li><li>d</li><li>e</li></ul><i>new</i><p>x</p>"])
     assert expression(made) == "<ul> (<li> # </li>)+ </ul> (<i> new </i>)? <p> x </p>"

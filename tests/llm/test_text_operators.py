@@ -9,6 +9,7 @@ import zlib
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigil.llm.languages import fit_languages, identify_languages
@@ -23,7 +24,7 @@ LONG = " ".join(f"w{i}" for i in range(400))
 #: Made-up rows: nulls, blanks, copies, a near copy, a shared passage and a long text.
 ROWS = [(1, LONG), (2, LONG.replace("w200 ", "other ")), (3, None), (4, ""), (5, " \n\t "), (6, "one"), (7, "One"),
         (8, LONG), (9, "x y z " + " ".join(f"w{i}" for i in range(50, 70)) + " end"), (10, "a  b\tc\n d é 日本 </s> "),
-        (11, "a b c d e f g h\nx\n\nx"), (12, "a b c Z e f g h\nx"), (13, "long " * 30_000)]
+        (11, "a b c d e f g h\nx\n\nx"), (12, "a b c Z e f g h\nx"), (13, "long " * 30_000), (14, "a<|endoftext|> b, c.\u3000\n don't.")]
 SCHEMA = "doc_id long, text string, places string, slice int, n int"
 
 
@@ -132,7 +133,7 @@ def test_pieces_equal_the_library(docs):
 def test_token_files_read_back(spark, docs, tmp_dir):
     vocabulary = vocabulary_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(vocabulary.decode())
-    write_token_ids(docs, vocabulary, f"{tmp_dir}/ids")
+    write_token_ids(docs.union(docs.limit(2).withColumn("doc_id", F.lit(None))), vocabulary, f"{tmp_dir}/ids")
     got, start = {r["doc_id"]: r for r in read_token_ids(spark, f"{tmp_dir}/ids", with_ids=True).collect()}, 0
     for i, text in ROWS:
         ids = library.encode(text or "", add_special_tokens=False).ids + [0]

@@ -14,8 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.joins import join_counted
+from vigil.session import materialize
+
 #: Rule as host and path, and what it decides.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+#: Labels under which countries register domains, as in co.uk.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "gob", "gov", "ne", "net", "or", "org")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -50,16 +55,22 @@ def host_reputation(outcomes: DataFrame, certainty: float = 2.0) -> DataFrame:
     not count.
     """
     parts = F.split("host", r"\.")
+    labels = F.when((F.length(F.element_at(parts, -1)) == 2) & (F.size(parts) > 2)
+                    & F.try_element_at(parts, F.lit(-2)).isin(*SECOND_LEVEL), 2).otherwise(1)
+
+    def last(count: Column) -> Column:
+        return F.array_join(F.slice(parts, F.greatest(F.size(parts) - count + 1, F.lit(1)), count), ".")
+
     levels = outcomes.filter("host <> '' and good is not null").groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if("good").alias("good")).select(
-        "host", "pages", "good", F.substring_index("host", ".", -2).alias("domain"),
-        F.element_at(parts, -1).alias("suffix"))
+        "host", "pages", "good", last(labels + 1).alias("domain"), last(labels).alias("suffix"))
+    levels = materialize(levels)
     totals = levels.agg(F.sum("pages").alias("pages"), F.sum("good").alias("good")).first()
     overall = ((totals["good"] or 0) + 1) / ((totals["pages"] or 0) + 2)
     known = levels.select("suffix").distinct().withColumn("mean", F.lit(overall))
     for level, parent in (("suffix", "suffix"), ("domain", "suffix"), ("host", "domain")):
         counted = levels.groupBy(*{level, parent}).agg(F.sum("pages").alias("pages"), F.sum("good").alias("good"))
-        counted = counted.join(known.withColumnRenamed("mean", "prior"), parent)
+        counted = materialize(counted.join(known.withColumnRenamed("mean", "prior"), parent))
         spread = F.col("prior") * (1 - F.col("prior"))
         fit = counted.agg(
             F.sum(F.pow(F.col("good") - F.col("pages") * F.col("prior"), 2) - F.col("pages") * spread).alias("over"),
@@ -93,7 +104,8 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     labelled = placed.join(outcomes.select("page_id", F.col("good").cast("boolean")), "page_id")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("high") < least_good, "block").otherwise("allow")
-    return placed.join(host_reputation(labelled.select("host", "good")), "host", "left").select(
+    hosts = materialize(host_reputation(labelled.select("host", "good"))).withColumnRenamed("pages", "copies")
+    return join_counted(placed, hosts, ["host"], "left").select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"),
         "good_share", "low", "high")
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from vigil.llm.components import components
 from vigil.llm.repeats import ANY, Keys, repeats, slice_count
 from vigil.llm.words import PIECE_BYTES, mix, return_memory, shingle_sets, words_of
+from vigil.operators.joins import join_counted
 from vigil.session import materialize
 
 
@@ -132,8 +133,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     sizes = materialize(_set_sizes(docs, shingle))
     possible = sizes.filter((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n")))
-    classes = possible.groupBy("digest", "n").agg(F.min("doc_id").alias("first"))
-    members = materialize(possible.join(classes, ["digest", "n"]).select("doc_id", "first"))
+    classes = materialize(possible.groupBy("digest", "n").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
+    members = materialize(join_counted(possible, classes, ["digest", "n"]).select("doc_id", "first"))
     wanted = members.filter("doc_id = first").select("doc_id")
     if wanted.count() <= SENT_IDS:
         wanted = F.broadcast(wanted)

@@ -22,6 +22,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vigil.llm.hosts import host_of
+from vigil.operators.joins import join_counted
+from vigil.session import materialize
 
 #: Elements whose content is never main text.
 SKIPPED = {"nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button",
@@ -29,7 +31,7 @@ SKIPPED = {"nav", "header", "footer", "aside", "form", "script", "style", "noscr
 #: Words in class or id names that mark such content on general elements.
 MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
          "disclaimer", "footer", "header", "menu", "nav", "navbar", "newsletter", "notice", "popup", "promo", "related",
-         "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+         "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "teaser", "teasers", "widget"}
 #: Elements that run inside a block of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -54,8 +56,10 @@ IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "t
 #: Elements that divide a page; which of them it has tells its template.
 DIVIDING = {"article", "aside", "body", "center", "div", "main", "section", "table", "td"}
 PAGES_PER_TEMPLATE = 8
-#: Longer runs without a repeated group are not aligned node by node; the wrapper then has either as a whole.
-MOST_COMPARED = 4_000_000
+#: Elements that hold main text whatever their classes are.
+MAIN = ("article", "main")
+#: Learned wrappers up to this size are sent to every task.
+SENT_BYTES = 32 << 20
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
@@ -203,35 +207,48 @@ def _merge(a, b):
     return a
 
 
+def common_places(x: list, y: list) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence, in order.
+
+    One bit for each pair of places is kept, as long whole numbers, so pages of
+    any length can be aligned.
+    """
+    places: dict = {}
+    for j, item in enumerate(y):
+        places[item] = places.get(item, 0) | 1 << j
+    every = (1 << len(y)) - 1
+    row, rows = every, []
+    for item in x:
+        hit = row & places.get(item, 0)
+        row = (row + hit | row - hit) & every
+        rows.append(row)
+    found, i, j = [], len(x), len(y)
+    while i and j:
+        if rows[i - 1] >> j - 1 & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or rows[i - 1] >> j - 1 & 1:
+            j -= 1
+            found.append((i, j))
+    return found[::-1]
+
+
 def _align(a: list, b: list) -> list:
     """The least general wrapper of two: common nodes in order, all others optional."""
-    x, y = [_shape(n) for n in a], [_shape(n) for n in b]
-    if x == y:
-        return [_merge(n, m) for n, m in zip(a, b)]
-    if len(x) * len(y) > MOST_COMPARED:
-        return [("optional", a), ("optional", b)]
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i in range(len(x) - 1, -1, -1):
-        for j in range(len(y) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if x[i] == y[j] else max(best[i + 1][j], best[i][j + 1])
     out, i, j = [], 0, 0
 
     def optional(nodes):
         if nodes:
             out.extend(nodes if len(nodes) == 1 and nodes[0][0] == "optional" else [("optional", nodes)])
 
-    while i < len(x) or j < len(y):
-        if i < len(x) and j < len(y) and x[i] == y[j]:
-            out.append(_merge(a[i], b[j]))
-            i, j = i + 1, j + 1
-            continue
-        from_a, from_b = i, j
-        while i < len(x) and (j == len(y) or x[i] != y[j]) and best[i + 1][j] == best[i][j]:
-            i += 1
-        while j < len(y) and (i == len(x) or x[i] != y[j]) and best[i][j + 1] == best[i][j]:
-            j += 1
-        optional(a[from_a:i])
-        optional(b[from_b:j])
+    for at_a, at_b in common_places([_shape(n) for n in a], [_shape(n) for n in b]):
+        optional(a[i:at_a])
+        optional(b[j:at_b])
+        out.append(_merge(a[at_a], b[at_b]))
+        i, j = at_a + 1, at_b + 1
+    optional(a[i:])
+    optional(b[j:])
     return out
 
 
@@ -266,7 +283,8 @@ def expression(wrapper: list) -> str:
 def article_element(wrapper: list) -> str:
     """The element, as its name and classes, that holds most of the wrapper's slots for main text.
 
-    An ``article`` or ``main`` element is taken before any other.
+    An ``article`` or ``main`` element is taken before any other, and then
+    stands for all of them on a page.
     """
     slots: Counter = Counter()
     path: list[str] = []
@@ -288,10 +306,9 @@ def article_element(wrapper: list) -> str:
     walk(wrapper, 1)
     fitting = {e: n for e, n in slots.items() if e.split(".")[0] not in INLINE | {"p", "ul", "ol", "li", "body", "html"}
                and not _noise(e.split(".")[0], " ".join(e.split(".")[1:]))}
-    for name in ("article", "main"):
-        named = {e: n for e, n in fitting.items() if e.split(".")[0] == name}
-        if named:
-            return max(sorted(named), key=named.get)
+    for name in MAIN:
+        if any(e.split(".")[0] == name for e in fitting):
+            return name
     return max(sorted(fitting), key=fitting.get) if fitting else ""
 
 
@@ -337,7 +354,7 @@ def main_text(page: str | None, element: str | None, known: set[str] | None = No
         return _kind(name, names, set(names.split()) if known is None else known)
 
     inside = [i for i, t in enumerate(listed) if isinstance(t, tuple) and not t[2] and t[0] == wanted
-              and kind(t[0], t[1]) == element] if wanted else []
+              and (not _noise(t[0], t[1]) if wanted in MAIN else kind(t[0], t[1]) == element)] if wanted else []
     blocks, words = [], []
 
     def close_block():
@@ -393,6 +410,18 @@ def main_text(page: str | None, element: str | None, known: set[str] | None = No
     return "\n".join(blocks)
 
 
+def boilerplate(wrapper: list, element: str, known: set[str], pages: list[str]) -> set[str]:
+    """The fixed texts that are no part of the pages' articles.
+
+    Pages may hold the same article, whose texts are then fixed as well.  So
+    fixed texts count as boilerplate only if they are the smaller part of what
+    the pages say.
+    """
+    fixed = fixed_texts(wrapper)
+    whole, left = (sum(len(main_text(p, element, known, f).split()) for p in pages) for f in (frozenset(), fixed))
+    return fixed if 2 * left > whole else set()
+
+
 def learn_wrappers(pages: DataFrame, pages_per_template: int = PAGES_PER_TEMPLATE) -> DataFrame:
     """One wrapper for each template of a host: ``host, template, wrapper, element, known, fixed``.
 
@@ -401,16 +430,15 @@ def learn_wrappers(pages: DataFrame, pages_per_template: int = PAGES_PER_TEMPLAT
     chosen by a hash of their id, so a template of any size costs the same.
     """
     order = Window.partitionBy("host", "template").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = (pages.filter("html is not null").withColumn("at", F.row_number().over(order))
-              .filter(F.col("at") <= pages_per_template))
+    chosen = pages.withColumn("at", F.row_number().over(order)).filter(F.col("at") <= pages_per_template)
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
-        listed = group.sort_values(["at"])["html"].tolist()
-        wrapper = infer_wrapper(listed)
+        listed = [page for page in group.sort_values(["at"])["html"] if page]
+        wrapper, known = infer_wrapper(listed), shared_names(listed)
+        element = article_element(wrapper)
         return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [group["template"].iloc[0]],
-                             "wrapper": [expression(wrapper)], "element": [article_element(wrapper)],
-                             "known": [" ".join(sorted(shared_names(listed)))],
-                             "fixed": ["\n".join(sorted(fixed_texts(wrapper)))]})
+                             "wrapper": [expression(wrapper)], "element": [element], "known": [" ".join(sorted(known))],
+                             "fixed": ["\n".join(sorted(boilerplate(wrapper, element, known, listed)))]})
 
     return chosen.select("host", "template", "at", "html").groupBy("host", "template").applyInPandas(
         infer, "host string, template long, wrapper string, element string, known string, fixed string")
@@ -431,11 +459,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("template", F.xxhash64(template("html")))
 
     def read(html: pd.Series, element: pd.Series, known: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, e, set((k or "").split()), set((f or "").split("\n")) - {""})
-                          for p, e, k, f in zip(html, element, known, fixed)], dtype="object")
-
-    learned = learn_wrappers(pages).select("host", "template", "element", "known", "fixed")
-    return (pages.join(learned, ["host", "template"], "left")
+        texts = []
+        for page, e, k, f in zip(html, element, known, fixed):
+            k, f = set(k.split()), set(f.split("\n")) - {""}
+            texts.append(main_text(page, e, k, f) or (main_text(page, e, k) if f else ""))
+        return pd.Series(texts, dtype="object")
+
+    keys = ["host", "template"]
+    learned = materialize(learn_wrappers(pages).select(*keys, "element", "known", "fixed"))
+    if (learned.agg(F.sum(F.octet_length("known") + F.octet_length("fixed") + 100)).first()[0] or 0) <= SENT_BYTES:
+        read_by = pages.join(F.broadcast(learned), keys)
+    else:
+        read_by = join_counted(pages, learned.join(pages.groupBy(keys).agg(F.count("*").alias("copies")), keys), keys)
+    return (read_by
             .select("page_id", "url", F.pandas_udf(read, "string")("html", "element", "known", "fixed").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
