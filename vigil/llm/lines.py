@@ -64,7 +64,7 @@ def _lines_of(batch: pa.RecordBatch, most_bytes: int):
 
 def _half_keys(batch: pa.RecordBatch):
     """Whole short lines, and halves of the others for partners as long or one word shorter."""
-    for docs, numbers, words in _lines_of(batch, 4 * PIECE_BYTES):
+    for docs, numbers, words in _lines_of(batch, 2 * PIECE_BYTES):
         lines = _Lines(words)
         short = np.flatnonzero((lines.size > 0) & (lines.size < LEAST_EDITED_WORDS))
         keys, owners = [lines.whole()[short]], [short]
@@ -88,7 +88,7 @@ def _variant_keys(batch: pa.RecordBatch):
     docs_of, wanted = np.repeat(batch["doc_id"].to_numpy(), np.diff(chosen.offsets.to_numpy())), chosen.flatten().to_numpy()
     wanted = pd.MultiIndex.from_arrays([docs_of, wanted])
     # Every word becomes two keys here, so the runs are shorter.
-    for docs, numbers, words in _lines_of(batch, 3 * PIECE_BYTES):
+    for docs, numbers, words in _lines_of(batch, 3 * PIECE_BYTES // 2):
         lines = _Lines(words)
         at = np.flatnonzero(pd.MultiIndex.from_arrays([docs, numbers]).isin(wanted) & (lines.size > 0))
         whole = lines.whole()[at]
