@@ -201,7 +201,7 @@ def llm_extract(notes: DataFrame, complete: Callable[[str], tuple[int, str | Non
 
 def save_replies(replies: DataFrame, path: str) -> DataFrame:
     """Write replies once and return the stored table."""
-    replies.write.mode("overwrite").parquet(path)
+    replies.write.parquet(path)
     return replies.sparkSession.read.parquet(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import metrics as M
+from vigil.operators.calibration import calibrate
 from vigil.plans.store import model_store, promote
 from vigil.session import materialize, work_dir
 from vigil.sources.extracts import read_table
@@ -81,6 +82,17 @@ def pick_best_model(spark: SparkSession, folder: str) -> DataFrame:
     return best
 
 
+def calibrate_scores(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Stored scores with probabilities that match observed frequencies.
+
+    The calibration functions are written for later scores, to ``out_path`` or
+    to a new folder under the shared one.
+    """
+    calibrated, functions = calibrate(read_table(spark, folder, "model_scores"))
+    functions.write.parquet(out_path or f"{work_dir(spark, 'vigil-calibration')}/{uuid.uuid4().hex}")
+    return calibrated
+
+
 def evaluation_tables(scored: DataFrame, by: list[str] = BY) -> dict[str, DataFrame]:
     """Every evaluation table of one scored set, all from the same persisted rows."""
     return {

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.operators import agreement
 from vigil.operators import notes as O
 from vigil.session import work_dir
 from vigil.sources.extracts import read_table
@@ -57,3 +60,19 @@ def notes_to_fields(spark: SparkSession, folder: str, out_path: str | None = Non
     out_path = out_path or f"{work_dir(spark, 'vigil-notes')}/{uuid.uuid4().hex}"
     O.notes_to_fields(_notes(spark, folder), _replies(spark, folder)).write.parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def ask_service(spark: SparkSession, folder: str, complete: Callable[[str], tuple[int, str | None]],
+                concurrency: int | None = None, out_path: str | None = None) -> DataFrame:
+    """Ask an extraction service about every note, store the raw replies and return the stored table.
+
+    They go to ``out_path``, or to a new folder under the shared one, so reading
+    them again asks nothing again.
+    """
+    out_path = out_path or f"{work_dir(spark, 'vigil-replies')}/{uuid.uuid4().hex}"
+    return O.save_replies(O.llm_extract(_notes(spark, folder), complete, concurrency), out_path)
+
+
+def compare_rules_with_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Field by field, where the text rules and the usable replies of the service agree."""
+    return agreement.compare_records(extract_with_rules(spark, folder), parse_llm_reply(spark, folder).filter("usable"))
