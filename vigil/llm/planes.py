@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigil.llm.pieces import vocabulary_file
-from vigil.llm.words import runs_of_rows, text_bytes
+from vigil.llm.words import return_memory, runs_of_rows, text_bytes
 from vigil.session import work_dir
 
 BLOCK_IDS = 1 << 14
 CHUNK_IDS = 1 << 18
 END_ID = 0
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 500_000
 _STORED = ("part int, chunk int, first_doc long, docs int, tokens long, start_in_part long, "
            "doc_ids binary, lengths binary, blocks array<array<binary>>")
 _MARKS = (b".", b",")
@@ -194,6 +194,7 @@ def write_token_ids(docs: DataFrame, vocabulary: bytes, path: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
                                                  names=[c.split()[0] for c in _STORED.split(", ")])
                 begin, chunk, start = to, chunk + 1, start + len(own)
+            return_memory()
 
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
