@@ -19,6 +19,7 @@ from vigil.llm.overlap import similar_documents
 from vigil.llm.pieces import encode_pieces, vocabulary_file
 from vigil.llm.planes import from_planes, read_token_ids, to_planes, write_token_ids
 from vigil.llm.spans import remove_repeated_passages
+from tests.llm.plain_lines import near_lines
 
 LONG = " ".join(f"w{i}" for i in range(400))
 #: Made-up rows: nulls, blanks, copies, a near copy, a shared passage and a long text.
@@ -87,6 +88,28 @@ def test_words_that_swap_places_are_two_edits(spark):
     assert got == {1: 0, 2: 0, 3: 1, 4: 0}
 
 
+def test_near_lines_of_all_lengths(spark):
+    """Made-up lines with random edits, each against every earlier line."""
+    pick, rows = random.Random(5), []
+    for size in [*range(6, 40), 63, 64, 65, 127, 128, 300]:
+        line = [f"{size}.{i}" for i in range(size)]
+        rows.append(line)
+        for _ in range(12):
+            copy = pick.choice(rows[-3:])[:]
+            for at in pick.sample(range(len(copy)), pick.randint(0, min(len(copy) // 6 + 1, 17))):
+                copy[at] = f"new{pick.randint(0, 3)}"
+            at = pick.randrange(len(copy))
+            copy[at:at + 1] = pick.choice([[copy[at]], [copy[at]], [], [copy[at], "more"]])
+            rows.append(copy)
+    pick.shuffle(rows)
+    want = {i: int(any(near_lines(x, line) for x in rows[:i])) for i, line in enumerate(rows)}
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], "doc_id long, text string").repartition(5)
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeated_lines(table).collect()} == want
+    assert 100 < sum(want.values()) < len(rows) - 100
+    one = spark.createDataFrame([(1, "\n".join(" ".join(x) for x in rows))], "doc_id long, text string")
+    assert remove_repeated_lines(one).first()["n_removed"] == sum(want.values())
+
+
 def test_benchmark_copies(spark, docs):
     item = " ".join(f"w{i}" for i in range(100, 130))
     items = spark.createDataFrame([(1, item), (2, "nothing like it at all here"), (3, None), (4, "w5")], "item_id long, text string")

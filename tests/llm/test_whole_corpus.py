@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.llm.plain_lines import near_lines
 from tests.llm.test_fingerprints import groups_of, plain_fingerprint
 from vigil.llm import (fingerprints, hosts, languages, leaks, lines, nearest, overlap, pieces, planes, spans, whitening,
                        wrappers)
@@ -60,14 +61,6 @@ def test_repeated_passages(spark, small_dir, texts):
     assert {tuple(r)[:4] for r in spans.cut_repeated_passages(spark, small_dir).collect()} == want
 
 
-def _one_word_apart(a, b):
-    """Whether one word changed, added or left out turns one list of words into the other."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return len(b) - len(a) < 2 and a[at + (len(a) == len(b)):] == b[at + 1:]
-
-
 def test_repeated_lines(spark, small_dir, texts):
     by_size, want = {}, {}
     for i, text in sorted(texts.items()):
@@ -75,7 +68,7 @@ def test_repeated_lines(spark, small_dir, texts):
         for line in text.split("\n"):
             words = line.encode().split()
             near = [x for n in ((-1, 0, 1) if len(words) >= 8 else (0,)) for x in by_size.get(len(words) + n, [])]
-            if not words or not any(x == words or min(len(x), len(words)) >= 8 and _one_word_apart(x, words) for x in near):
+            if not words or not any(near_lines(x, words) for x in near):
                 want[i].append(line)
             by_size.setdefault(len(words), []).append(words)
     got = {r["doc_id"]: r["text"] or "" for r in lines.drop_repeated_lines(spark, small_dir).collect()}

@@ -62,8 +62,12 @@ def settle(keys, docs, places, weak, rule) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return hit, lead
     if rule == ANY:
-        hit[order] = np.repeat(sizes > 1, sizes)
-        lead[order[starts]] = True
+        # One key stands for those that are settled; weak ones alone settle nothing.
+        strong = np.ones(len(keys), bool) if weak is None else ~weak[order]
+        hit[order] = np.repeat((sizes > 1) & np.logical_or.reduceat(strong, starts), sizes)
+        ahead = np.flatnonzero(strong)
+        group = np.repeat(starts, sizes)[ahead]
+        lead[order[ahead[np.append(True, group[1:] != group[:-1])[:len(ahead)]]]] = True
         return hit, lead
     rank = docs
     if rule == EARLIER_PLACE:
@@ -137,7 +141,7 @@ def repeats(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[Keys]]
             rule: str, slices: int) -> DataFrame:
     """Places of the keys that repeat: ``doc_id, places``, in several rows a document.
 
-    With ``ANY`` a key repeats if it occurs again anywhere; keys are then
+    With ``ANY`` a key repeats if it occurs again anywhere and one of them is not weak; keys are then
     compared on 32 bits and their slice, so a rare place may be none (a filter
     to be followed by an exact test).  With ``EARLIER_TEXT`` a key repeats one
     of a smaller document id, with ``EARLIER_PLACE`` one at a smaller document
