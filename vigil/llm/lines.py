@@ -115,7 +115,8 @@ def _piece_keys(batch: pa.RecordBatch):
         lines = _Lines(words)
         short = np.flatnonzero((lines.size > 0) & (lines.size < LEAST_EDITED_WORDS))
         keys, owners, pieces = lines.pieces(LEAST_EDITED_WORDS)
-        yield Keys(docs, np.append(lines.whole()[short], keys), np.append(short, owners),
+        ids, texts = np.unique(docs, return_inverse=True)
+        yield Keys(ids, np.append(lines.whole()[short], keys), texts[np.append(short, owners)],
                    np.append(numbers[short] * _PIECES, numbers[owners] * _PIECES + pieces),
                    np.append(np.zeros(len(short), bool), pieces >= 16))
 
@@ -153,8 +154,9 @@ def _variant_keys(batch: pa.RecordBatch):
         owners = np.concatenate([at, line, line])
         weak = np.zeros(len(owners), bool)
         weak[len(at):len(at) + len(line)] = True
-        yield Keys(docs, np.concatenate([whole, shorter, swapped]), owners, numbers[owners], weak,
-                   (settled, numbers[settled]))
+        ids, texts = np.unique(docs, return_inverse=True)
+        yield Keys(ids, np.concatenate([whole, shorter, swapped]), texts[owners], numbers[owners], weak,
+                   (texts[settled], numbers[settled]))
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -162,6 +164,17 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _sent_words(hashes: np.ndarray) -> bytes:
+    """Word hashes in three bytes each, enough to tell the words of two lines apart place by place."""
+    return hashes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+
+
+def _received_words(sent: bytes) -> np.ndarray:
+    hashes = np.zeros((len(sent) // 3, 4), np.uint8)
+    hashes[:, :3] = np.frombuffer(sent, np.uint8).reshape(-1, 3)
+    return hashes.view("<u4").ravel()
+
+
 def _long_lines(batch: pa.RecordBatch, slices: int):
     """Long lines that are no plain repeats, with their words, for each slice that one of their shared pieces is in."""
     wanted, gone = _Places(batch["doc_id"], batch["places"]), _Places(batch["doc_id"], batch["repeated"])
@@ -182,7 +195,7 @@ def _long_lines(batch: pa.RecordBatch, slices: int):
             shorter = pieces[shared[a:b]] >= 16
             rows.append((slot, keys[shared[a:b]].tobytes(), (line * 2 + shorter).astype(np.uint32).tobytes(),
                          docs[sent].astype(np.int64).tobytes(), numbers[sent].astype(np.uint32).tobytes(),
-                         lines.size[sent].astype(np.uint32).tobytes(), hashes.astype(np.uint32).tobytes()))
+                         lines.size[sent].astype(np.uint32).tobytes(), _sent_words(hashes)))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _LINES.types)],
                                              schema=_LINES)
@@ -215,10 +228,10 @@ def _compare_lines(table: pa.Table) -> pa.Table:
     """The lines of one slice that nearly repeat an earlier one on an equal piece."""
     parts, total = [], 0
     for row in table.to_pylist():
-        owners, numbers, sizes, words = (np.frombuffer(row[c], np.uint32) for c in ("owners", "numbers", "sizes", "words"))
+        owners, numbers, sizes = (np.frombuffer(row[c], np.uint32) for c in ("owners", "numbers", "sizes"))
         docs = np.frombuffer(row["docs"], np.int64)
         parts.append((np.frombuffer(row["keys"], np.uint64), owners.astype(np.int64) + 2 * total, docs,
-                      numbers.astype(np.int64), sizes.astype(np.int64), words))
+                      numbers.astype(np.int64), sizes.astype(np.int64), _received_words(row["words"])))
         total += len(docs)
     keys, owners, docs, numbers, size, words = (np.concatenate([p[i] for p in parts]) for i in range(6))
     first = np.cumsum(size) - size
@@ -254,7 +267,8 @@ def _near_repeats(docs: DataFrame, slices: int) -> DataFrame:
         return_memory()
         return found
 
-    return docs.mapInArrow(split, from_arrow_schema(_LINES)).groupBy("slice").applyInArrow(meet, "doc_id long, places array<int>")
+    return (docs.mapInArrow(split, from_arrow_schema(_LINES)).groupBy("slice")
+            .applyInArrow(meet, "doc_id long, places array<int>"))
 
 
 def _without_lines(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
