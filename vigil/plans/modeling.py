@@ -59,18 +59,25 @@ class Context:
         return self.prepared.filter(F.col("split") == "test")
 
 
-def context(spark: SparkSession, folder: str) -> Context:
-    """Build, split and prepare the reports once, and store the prepared table.
+def store_prepared(reports: DataFrame, store: str) -> Context:
+    """Prepare reports that have a ``split`` column, and store the result.
 
-    It is stored in as many files as tasks can run, or fits would read it in one task.
+    It is stored in as many files as tasks can run, or fits would read it in one
+    task, and in a fixed order, so that a second run draws the same samples.
     """
-    store = model_store(spark, folder)
     run = f"{store}/jobs/{uuid.uuid4().hex}"
-    prepared, featurizer = FE.prepare_features(PR.split_reports(spark, folder))
-    prepared.repartition(spark.sparkContext.defaultParallelism, "report_id").write.parquet(f"{run}/prepared")
+    prepared, featurizer = FE.prepare_features(reports)
+    spark = reports.sparkSession
+    (prepared.repartition(spark.sparkContext.defaultParallelism, "report_id").sortWithinPartitions("report_id")
+     .write.parquet(f"{run}/prepared"))
     return Context(spark.read.parquet(f"{run}/prepared"), featurizer, store, run)
 
 
+def context(spark: SparkSession, folder: str) -> Context:
+    """Build, split and prepare the reports of a folder once."""
+    return store_prepared(PR.split_reports(spark, folder), model_store(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Feature selection.
 # ---------------------------------------------------------------------------
