@@ -73,6 +73,15 @@ def test_signal_of_a_known_pair(spark):
     assert {r["prr"] for r in alone} == {None}
 
 
+def test_report_ids_never_gather_in_the_driver(spark):
+    """However small the compressed files look, tables with a row for each report meet by a shuffle."""
+    extracts = {x: _lines(spark, f"{x}_raw", [dict(primaryid=1, line_no=1, drugname="a", pt="b", outc_cod="DE")])
+                for x in ("demo", "drug", "reac", "outc")}
+    plans = [audit.faulty_lines(**extracts)]
+    for plan in plans:
+        assert "BroadcastExchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distance_of_equal_disjoint_and_missing_sides(spark):
     left = spark.createDataFrame([(1, 5, 1), (1, 6, 2), (2, 6, None)], "same int, apart int, one_sided int")
     right = spark.createDataFrame([(1, 7, None)] * 2 + [(2, 8, None)], "same int, apart int, one_sided int")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions import cleaning as C
 from vigil.operators import reports as R
+from vigil.operators.joins import by_shuffle
 
 OUTCOME_CODES = ["DE", "LT", "HO", "DS", "CA", "OT", "RI"]
 WEIGHT_UNITS = ["KG", "LBS"]
@@ -30,7 +31,7 @@ def _unknown_unit(column: str, units: list[str]) -> Column:
 
 def _marked(lines: DataFrame, ids: DataFrame, mark: str) -> DataFrame:
     """Add whether another table has a line's report id."""
-    known = ids.select("primaryid").distinct().withColumn(mark, F.lit(True))
+    known = by_shuffle(ids.select("primaryid").distinct().withColumn(mark, F.lit(True)))
     return lines.join(known, "primaryid", "left").withColumn(mark, F.coalesce(mark, F.lit(False)))
 
 
@@ -58,7 +59,7 @@ def faulty_lines(demo: DataFrame, drug: DataFrame, reac: DataFrame, outc: DataFr
     place = F.struct(*R.ORDER_COLS)
     repeated = {"repeated_line": F.col("copies") > 1}
     orphan = {**repeated, "no_report": ~F.col("known")}
-    first = demo.groupBy("primaryid").agg(F.min(place).alias("first_line"))
+    first = by_shuffle(demo.groupBy("primaryid").agg(F.min(place).alias("first_line")))
     parts = [
         _faulty("demo", _marked(once(demo), outc, "known").join(first, "primaryid"), {
             **repeated, "repeated_report": place > F.col("first_line"), "no_outcome": ~F.col("known"),
