@@ -77,7 +77,8 @@ def test_report_ids_never_gather_in_the_driver(spark):
     """However small the compressed files look, tables with a row for each report meet by a shuffle."""
     extracts = {x: _lines(spark, f"{x}_raw", [dict(primaryid=1, line_no=1, drugname="a", pt="b", outc_cod="DE")])
                 for x in ("demo", "drug", "reac", "outc")}
-    plans = [audit.faulty_lines(**extracts)]
+    plans = [audit.faulty_lines(**extracts), signals.count_drugs_and_reactions(**extracts),
+             signals.latest_cases(extracts["demo"], extracts["drug"], extracts["reac"])]
     for plan in plans:
         assert "BroadcastExchange" not in plan._jdf.queryExecution().executedPlan().toString()
 
