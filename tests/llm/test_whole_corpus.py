@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -148,3 +149,20 @@ def test_corpus_pipeline(spark, small_dir, texts):
     left = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert set(out) == set(left)
     assert all(list(out[i]["ids"]) == library.encode(t or "") for i, t in left.items())
+
+
+def test_corpus_stages_work_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, docs = spark.conf.get(setting), spark.range(0, 5000, 1, 1)
+    try:
+        stage = corpus_pipeline.in_small_batches(lambda spark, docs, folder: docs.mapInArrow(sizes, "rows long"))
+        got = [r["rows"] for r in stage(spark, docs, "").collect()]
+        assert sum(got) == 5000 and max(got) <= corpus_pipeline.BATCH_ROWS
+        spark.conf.set(setting, 100)
+        assert max(r["rows"] for r in stage(spark, docs, "").collect()) == 100
+    finally:
+        spark.conf.set(setting, before)
